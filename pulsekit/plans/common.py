@@ -62,7 +62,7 @@ tf AS (
   SELECT line_no, list_transform(
            CASE WHEN length(line) > 0 AND length(regexp_replace(line, ',+$', '')) = 0 THEN []::VARCHAR[]
                 ELSE string_split(regexp_replace(line, ',+$', ''), ',') END,
-           x -> regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS f
+           lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS f
   FROM traffic_lines
 ),
 tr AS (
