@@ -95,3 +95,20 @@ def _is_local_path(path: str) -> bool:
 
 def _with_scheme(root: str, path: str) -> str:
     return "file:" + path if root.startswith("file:") else path
+
+
+def ship_package() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Python UDFs and grouped-map functions defined here then run on executors
+    that do not have the package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    pkg = sys.modules[__name__.split(".")[0]]
+    try:
+        cloudpickle.register_pickle_by_value(pkg)
+    except ValueError:  # already registered
+        pass
