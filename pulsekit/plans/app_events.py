@@ -14,10 +14,15 @@ from pulsekit.functions.text import composite_key
 from pulsekit.functions.timefmt import day_of, hour_of
 from pulsekit.operators.aggregates import approx_distinct_by, count_by
 from pulsekit.operators.enrich import enrich_ip
-from pulsekit.operators.firsts import flag_first_seen
+from pulsekit.operators.firsts import flag_first_seen, flag_first_seen_approx
+from pulsekit.operators.ordered import max_before
 from pulsekit.operators.parse import APP_EVENT_COLUMNS, message_id, quarantine_app_events
-from pulsekit.operators.windows import sliding_count, window_top_n
+from pulsekit.operators.windows import assign_windows, sliding_count, top_n, tumbling_agg, window_start, window_top_n
 from pulsekit.plans.common import PARSED_EVENTS_CTE, STARTUP, events, ip_number_sql, startups
+from pulsekit.plans.outputs import write_side_output
+from pulsekit.session import work_dir
+from pulsekit.sinks.keyed import write_documents, write_hash
+from pulsekit.sinks.landing import land_once
 from pulsekit.sources.tables import read_table
 
 ARRIVAL = ["msg_time", "topic", "partition", "offset"]
@@ -29,7 +34,12 @@ TOP_N = 3
 # ---------------------------------------------------------------- parsing
 
 def app_event_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed app events, one per record whose value is a JSON object."""
+    """Typed app events, one per record whose value is a JSON object.
+
+    Records that are not JSON objects are written to a quarantine table with
+    topic, partition, offset and value.
+    """
+    write_side_output(spark, app_event_quarantine(spark, base_dir), "app_event_parse", "quarantine")
     return events(spark, base_dir).select(*APP_EVENT_COLUMNS)
 
 
@@ -288,3 +298,157 @@ def province_counts_hash_rows(spark: SparkSession, base_dir: str,
     counts = startup_counts_by_province(spark, base_dir)
     return counts.select(F.lit(hash_name).alias("hash"), composite_key("province", "nu").alias("field"),
                          F.col("count").cast("string").alias("value"))
+
+
+def first_seen_device_flags_approx(spark: SparkSession, base_dir: str, capacity: int = 1_000_000,
+                                   fpp: float = 0.03) -> DataFrame:
+    """Startups with nu2 = 1 on first startups judged by per-device-type Bloom filters."""
+    st = startups(spark, base_dir, keep=ARRIVAL).select("id", "device", "device_type", "nu2", *ARRIVAL)
+    flagged = flag_first_seen_approx(st, ["device_type"], "device", ARRIVAL, "nu2", "nu2", capacity, fpp)
+    return flagged.select("id", "device", "device_type", "msg_time", "nu2")
+
+
+# ---------------------------------------------------------------- lateness by arrival order
+
+LATE_WINDOW_MS = 5000
+STREAM_DISORDER_MS = 20_000
+
+
+def _arrival_bucket():
+    # Seconds of receive time: monotone in arrival order (msg_time leads it).
+    return F.floor(F.unix_micros("msg_time") / F.lit(1_000_000))
+
+
+def events_with_max_before(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed events with ``max_before``: the largest time among rows strictly earlier in
+    arrival order (msg_time, topic, partition, offset); null for the first row."""
+    ev = events(spark, base_dir, keep=ARRIVAL)
+    return max_before(ev, ARRIVAL, "time", "max_before", _arrival_bucket())
+
+
+def late_event_split_tagged(spark: SparkSession, base_dir: str) -> DataFrame:
+    tagged = events_with_max_before(spark, base_dir).select("id", "event", "time", "max_before")
+    end = window_start("time", LATE_WINDOW_MS) + F.lit(LATE_WINDOW_MS)
+    return tagged.withColumn("late", F.coalesce(end <= F.col("max_before"), F.lit(False))).drop("max_before")
+
+
+def late_event_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """On-time events per (5-second window, event); rows whose window had closed go to a late table.
+
+    The tagged rows are written once; both outputs read that table.
+    """
+    path = write_side_output(spark, late_event_split_tagged(spark, base_dir), "late_event_split", "tagged")
+    tagged = spark.read.parquet(path)
+    tagged.where("late").select("id", "event", "time").write.mode("overwrite").parquet(path + "_late")
+    on_time = tagged.where(~F.col("late"))
+    return tumbling_agg(on_time, ["event"], "time", LATE_WINDOW_MS, F.count(F.lit(1)).alias("count"))
+
+
+_MAX_BEFORE_CTE = """
+mb AS (SELECT *, max(time) OVER (ORDER BY msg_time, topic, "partition", "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before FROM ev)"""
+
+LATE_EVENT_SPLIT_SQL = f"""
+WITH {PARSED_EVENTS_CTE}, {_MAX_BEFORE_CTE},
+t AS (SELECT *, time - (time % 5000 + 5000) % 5000 AS ws FROM mb)
+SELECT ws AS window_start, ws + 5000 AS window_end, event, count(*) AS count
+FROM t WHERE max_before IS NULL OR ws + 5000 > max_before GROUP BY 1, 2, 3"""
+
+
+def window_top_products_stream_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final result of the streaming top-3 with 20 s of allowed disorder, computed in batch.
+
+    A row counts in one of its windows only when that window's end exceeds
+    the largest earlier event time minus 20 s.
+    """
+    ev = events_with_max_before(spark, base_dir)
+    ev = ev.where(~F.col("event").eqNullSafe(F.lit(STARTUP))
+                  & F.col("category").isNotNull() & F.col("product").isNotNull())
+    windows = assign_windows(ev.select("event", "category", "product", "time", "max_before"), "time",
+                             TOP_WINDOW_MS, TOP_SLIDE_MS)
+    kept = windows.where(F.col("max_before").isNull()
+                         | (F.col("window_end") > F.col("max_before") - F.lit(STREAM_DISORDER_MS)))
+    counts = (kept.groupBy("window_start", "window_end", "event", "category", "product")
+              .agg(F.count(F.lit(1)).alias("count")))
+    return (top_n(counts, ["window_start", "event", "category"], "product", TOP_N)
+            .select("window_start", "window_end", "event", "category", F.col("rank").cast("int").alias("rank"),
+                    "product", "count"))
+
+
+WINDOW_TOP_PRODUCTS_STREAM_BATCH_SQL = f"""
+WITH {PARSED_EVENTS_CTE}, {_MAX_BEFORE_CTE},
+pe AS (SELECT * FROM mb WHERE event IS DISTINCT FROM 'startup' AND category IS NOT NULL AND product IS NOT NULL),
+pw AS (SELECT (time - (time % 60000 + 60000) % 60000) - k * 60000 AS window_start, event, category, product, max_before
+       FROM pe, range(5) t(k)),
+pc AS (SELECT window_start, window_start + 300000 AS window_end, event, category, product, count(*) AS count
+       FROM pw WHERE max_before IS NULL OR window_start + 300000 > max_before - 20000 GROUP BY ALL),
+rk AS (SELECT *, row_number() OVER (PARTITION BY window_start, event, category
+                                    ORDER BY count DESC, product COLLATE "C" ASC) AS rank FROM pc)
+SELECT window_start, window_end, event, category, CAST(rank AS INTEGER) AS rank, product, count
+FROM rk WHERE rank <= 3"""
+
+
+# ---------------------------------------------------------------- sinks
+
+def startup_counts_to_hash(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Startup counts per (os, nu) written into hash ``os-user-cnt:20301002``; returns the hash."""
+    store = store or f"{work_dir(spark, 'startup_counts_to_hash')}/hash"
+    return write_hash(spark, startup_counts_hash_rows(spark, base_dir), store)
+
+
+STARTUP_COUNTS_TO_HASH_SQL = f"""
+WITH {PARSED_EVENTS_CTE}
+SELECT 'os-user-cnt:20301002' AS hash, COALESCE(os, 'null') || '_' || CAST(nu AS VARCHAR) AS field,
+       CAST(count(*) AS VARCHAR) AS value
+FROM ev WHERE event = 'startup' GROUP BY os, nu"""
+
+
+def province_startup_counts_to_hash(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Startup counts per (province, nu) written into hash ``province-user-cnt:20301002``."""
+    store = store or f"{work_dir(spark, 'province_startup_counts_to_hash')}/hash"
+    return write_hash(spark, province_counts_hash_rows(spark, base_dir), store)
+
+
+PROVINCE_STARTUP_COUNTS_TO_HASH_SQL = f"""
+WITH {PARSED_EVENTS_CTE}, {_IP_PROVINCE_CTE}
+SELECT 'province-user-cnt:20301002' AS hash, lprovince || '_' || CAST(nu AS VARCHAR) AS field,
+       CAST(count(*) AS VARCHAR) AS value
+FROM evp WHERE event = 'startup' GROUP BY lprovince, nu"""
+
+
+def top_products_documents_rows(top: DataFrame) -> DataFrame:
+    """One document per (window_start, event, category): its ranked products as a JSON array."""
+    ranked = F.array_sort(F.collect_list(F.struct("rank", "product", "count")))
+    data = F.to_json(F.transform(ranked, lambda x: F.struct(x["product"].alias("product"), x["count"].alias("count"))))
+    return (top.groupBy("window_start", "event", "category").agg(data.alias("data"))
+            .select(F.lit("top_products").alias("index"),
+                    F.concat_ws("|", "event", "category", F.col("window_start").cast("string")).alias("doc_id"),
+                    "data"))
+
+
+def top_products_to_documents(spark: SparkSession, base_dir: str, index_path: str | None = None) -> DataFrame:
+    """Each window's top-3 products per (event, category) published as one document."""
+    index_path = index_path or f"{work_dir(spark, 'top_products_to_documents')}/index"
+    docs = top_products_documents_rows(window_top_products(spark, base_dir))
+    return write_documents(spark, docs, index_path, ["index", "doc_id"])
+
+
+def raw_message_landing(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Each record once, in a raw table partitioned by receive day (UTC ``yyyyMMdd``).
+
+    Redelivered copies collapse to one row; records whose id is already in the
+    table are not appended again, so re-running a load leaves it unchanged.
+    """
+    table_path = table_path or f"{work_dir(spark, 'raw_message_landing')}/raw"
+    msgs = (read_table(spark, base_dir, "app_messages")
+            .dropDuplicates(["topic", "partition", "offset"])
+            .select(message_id().alias("id"), "topic", "partition", "offset", "msg_key",
+                    F.col("value").cast("string").alias("value"), "msg_time",
+                    day_of(F.col("msg_time")).alias("day")))
+    return land_once(spark, msgs, table_path, "id", "day")
+
+
+RAW_MESSAGE_LANDING_SQL = """
+SELECT DISTINCT topic || '_' || CAST("partition" AS VARCHAR) || '_' || CAST("offset" AS VARCHAR) AS id,
+       topic, "partition", "offset", msg_key, value, msg_time, strftime(msg_time, '%Y%m%d') AS day
+FROM app_messages"""
