@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def flag_first_seen(df: DataFrame, scope: list[str], id_col: str, order: list[str],
-                    flag_col: str, out_col: str | None = None) -> DataFrame:
+def flag_first_seen(df: DataFrame, scope: list[str], id_col: str, order: list[str], out_col: str) -> DataFrame:
     """Set ``out_col`` to 1 on the first row per (scope, id) by ``order``; other
-    rows keep ``flag_col``.  Null scope or id values are values of their own.
+    rows keep their input ``out_col`` (0 when the column is new).  Null scope
+    or id values are values of their own.
 
     Rows that tie on ``order`` must be identical copies.
     """
-    out_col = out_col or flag_col
+    if out_col not in df.columns:
+        df = df.withColumn(out_col, F.lit(0))
+    flag_col = out_col
     keys = [*scope, id_col]
     firsts = (df.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_first"))
               .select(*[F.col(k).alias("_f_" + k) for k in keys],
@@ -50,9 +52,8 @@ def bloom_parameters(capacity: int, fpp: float) -> tuple[int, int]:
     return bits, hashes
 
 
-def flag_first_seen_approx(df: DataFrame, scope: list[str], id_col: str, order: list[str], flag_col: str,
-                           out_col: str, capacity: int = 1_000_000, fpp: float = 0.03,
-                           buckets: int = 16) -> DataFrame:
+def flag_first_seen_approx(df: DataFrame, scope: list[str], id_col: str, order: list[str], out_col: str,
+                           capacity: int = 1_000_000, fpp: float = 0.03, buckets: int = 16) -> DataFrame:
     """Like ``flag_first_seen`` but with bounded membership state per scope.
 
     Each scope's ids are spread over ``buckets`` hash buckets, each holding a
@@ -67,6 +68,9 @@ def flag_first_seen_approx(df: DataFrame, scope: list[str], id_col: str, order:
     import pandas as pd
 
     from pulsekit.session import ship_package
+    if out_col not in df.columns:
+        df = df.withColumn(out_col, F.lit(0))
+    flag_col = out_col
     ship_package()
     bits, hashes = bloom_parameters(max(1, capacity // buckets), fpp)
     keys = [*scope, id_col]

@@ -230,7 +230,7 @@ def approx_daily_active_devices(spark: SparkSession, base_dir: str) -> DataFrame
     return approx_distinct_by(daily, ["day", "os"], "device", "devices", rsd=0.01)
 
 
-APPROX_DAILY_ACTIVE_DEVICES_SQL = f"""
+EXACT_DAILY_ACTIVE_DEVICES_SQL = f"""
 WITH {PARSED_EVENTS_CTE}
 SELECT strftime(make_timestamp(time * 1000), '%Y%m%d') AS day, os, count(DISTINCT device) AS devices
 FROM ev WHERE device IS NOT NULL GROUP BY 1, 2"""
@@ -304,7 +304,7 @@ def first_seen_device_flags_approx(spark: SparkSession, base_dir: str, capacity:
                                    fpp: float = 0.03) -> DataFrame:
     """Startups with nu2 = 1 on first startups judged by per-device-type Bloom filters."""
     st = startups(spark, base_dir, keep=ARRIVAL).select("id", "device", "device_type", "nu2", *ARRIVAL)
-    flagged = flag_first_seen_approx(st, ["device_type"], "device", ARRIVAL, "nu2", "nu2", capacity, fpp)
+    flagged = flag_first_seen_approx(st, ["device_type"], "device", ARRIVAL, "nu2", capacity, fpp)
     return flagged.select("id", "device", "device_type", "msg_time", "nu2")
 
 
