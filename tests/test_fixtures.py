@@ -196,3 +196,48 @@ def test_binlog_json(spark):
     df = spark.createDataFrame([(cols,)], "c array<struct<name:string,value:string,is_null:boolean>>")
     got = json.loads(df.select(binlog_row_json(F.col("c"))).first()[0])
     assert got == {"userId": "7", "payTime": "", "addrLine2": 'a "q"'}
+
+
+def test_parse_delimited(spark):
+    from pulsekit.operators.general import parse_delimited
+    df = spark.createDataFrame([("1, a ,2.5,extra",), ("x,b",)], "v string")
+    got = parse_delimited(df, "v", "n long, s string, d double", lenient=True).collect()
+    assert [tuple(r) for r in got] == [(1, "a", 2.5), (None, "b", None)]
+
+
+def test_keep_differs_passes_null(spark):
+    from pulsekit.operators.general import keep_differs
+    df = spark.createDataFrame([("startup",), ("click",), (None,)], "e string")
+    assert sorted(r.e or "" for r in keep_differs(df, "e", "startup").collect()) == ["", "click"]
+
+
+def test_camel_case_keys(spark):
+    from pulsekit.operators.general import camel_case_keys
+    df = spark.createDataFrame([({"user_id": "1", "PAY_TIME": "2"},)], "m map<string,string>")
+    assert df.select(camel_case_keys("m")).first()[0] == {"userId": "1", "payTime": "2"}
+
+
+def test_custom_aggregate_and_window_apply(spark):
+    import pandas as pd
+    from pulsekit.operators.general import custom_aggregate, window_apply
+    df = spark.createDataFrame([("a", 1.0, 1000), ("a", 3.0, 2000), ("b", 5.0, 7000)], "k string, v double, t long")
+    got = {r.k: r.m for r in custom_aggregate(df, ["k"], "v", lambda s: float(s.max()), "m").collect()}
+    assert got == {"a": 3.0, "b": 5.0}
+
+    def maxi(key, pdf):
+        return pd.DataFrame({"k": [key[0]], "start": [key[1]], "label": [f"Max value:{pdf['v'].max()}"]})
+
+    rows = window_apply(df, ["k"], "t", 5000, maxi, "k string, start long, label string").collect()
+    assert sorted(tuple(r) for r in rows) == [("a", 0, "Max value:3.0"), ("b", 5000, "Max value:5.0")]
+
+
+def test_keyed_hash_replay(spark, tmp_path):
+    from pulsekit.sinks.keyed import read_keyed, write_hash
+    rows = spark.createDataFrame([("h", "x", "6000.0"), ("h", "a", "7000.0")], "hash string, field string, value string")
+    path = str(tmp_path / "hash")
+    first = sorted(tuple(r) for r in write_hash(spark, rows, path).collect())
+    again = sorted(tuple(r) for r in write_hash(spark, rows, path).collect())
+    assert first == again == [("h", "a", "7000.0"), ("h", "x", "6000.0")]
+    update = spark.createDataFrame([("h", "x", "1.0")], "hash string, field string, value string")
+    write_hash(spark, update, path)
+    assert sorted(tuple(r) for r in read_keyed(spark, path).collect()) == [("h", "a", "7000.0"), ("h", "x", "1.0")]
