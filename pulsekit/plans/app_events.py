@@ -452,3 +452,36 @@ RAW_MESSAGE_LANDING_SQL = """
 SELECT DISTINCT topic || '_' || CAST("partition" AS VARCHAR) || '_' || CAST("offset" AS VARCHAR) AS id,
        topic, "partition", "offset", msg_key, value, msg_time, strftime(msg_time, '%Y%m%d') AS day
 FROM app_messages"""
+
+
+APP_EVENT_QUARANTINE_SQL = """
+SELECT topic, "partition", "offset", value FROM app_messages
+WHERE value IS NULL OR NOT json_valid(value) OR json_type(value) <> 'OBJECT'"""
+
+LATE_EVENT_SPLIT_TAGGED_SQL = f"""
+WITH {PARSED_EVENTS_CTE}, {_MAX_BEFORE_CTE}
+SELECT id, event, time, COALESCE(time - (time % 5000 + 5000) % 5000 + 5000 <= max_before, false) AS late FROM mb"""
+
+SESSION_GAP_MS = 1_800_000
+
+
+def device_sessions(spark: SparkSession, base_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Per-device sessions: events closer than ``gap_ms`` in event time share a session.
+
+    Spark's session windows merge sessions inside each map task before the
+    shuffle, so a busy device ships its merged sessions, not its rows.
+    """
+    ev = events(spark, base_dir).where(F.col("device").isNotNull()).select("device", "time")
+    gap = f"{gap_ms // 1000} seconds"
+    return (ev.groupBy("device", F.session_window(F.timestamp_millis("time"), gap).alias("s"))
+            .agg(F.min("time").alias("session_start"), F.max("time").alias("session_end"),
+                 F.count(F.lit(1)).alias("events"))
+            .drop("s"))
+
+
+DEVICE_SESSIONS_SQL = f"""
+WITH {PARSED_EVENTS_CTE},
+g AS (SELECT device, time, CASE WHEN time - lag(time) OVER (PARTITION BY device ORDER BY time) <= 1800000
+                               THEN 0 ELSE 1 END AS brk FROM ev WHERE device IS NOT NULL),
+s AS (SELECT device, time, sum(brk) OVER (PARTITION BY device ORDER BY time ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT device, min(time) AS session_start, max(time) AS session_end, count(*) AS events FROM s GROUP BY device, sid"""

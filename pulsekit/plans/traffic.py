@@ -188,3 +188,12 @@ def traffic_csv_table(spark: SparkSession, base_dir: str, folder: str | None = N
 
 
 TRAFFIC_CSV_TABLE_SQL = SQL_TRAFFIC_PER_DOMAIN_SQL
+
+
+def traffic_reject_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that do not parse as traffic rows: line_no, line."""
+    return reject_traffic_lines(read_table(spark, base_dir, "traffic_lines")).select("line_no", "line")
+
+
+TRAFFIC_REJECT_LINES_SQL = f"""
+WITH {PARSED_TRAFFIC_CTE} SELECT line_no, line FROM traffic_lines WHERE line_no NOT IN (SELECT line_no FROM tr)"""
