@@ -128,21 +128,53 @@ def changelog(df: DataFrame, keys: list[str], order: str, total: str, value_out:
                     F.col("_e.v").alias(value_out)))
 
 
-def max_before(df: DataFrame, order: list[str], value: str, out: str,
-               bucket: Column, ) -> DataFrame:
+def order_cuts(df: DataFrame, col: str, slices: int) -> list[float]:
+    """Approximate ``slices``-quantile cut points of ``col`` (numeric or timestamp)."""
+    key = F.unix_micros(F.col(col)) if dict(df.dtypes)[col] == "timestamp" else F.col(col)
+    probe = df.select(key.cast("double").alias("_k"))
+    return sorted(set(probe.approxQuantile("_k", [i / slices for i in range(1, slices)], 0.001))) if slices > 1 else []
+
+
+def max_before(df: DataFrame, order: list[str], value: str, out: str, slices: int | None = None,
+               record_key: list[str] | None = None, cuts: list[float] | None = None) -> DataFrame:
     """Largest ``value`` among rows strictly earlier by ``order`` (null for the first row).
 
-    ``bucket`` must be monotone in ``order`` (for example the order's leading
-    time column truncated to seconds).  Rows tied on ``order`` may see each
-    other; callers only use ties between identical copies.
+    A global prefix maximum without a single-partition window over the data
+    (``cuts`` may be given, from ``order_cuts`` over any frame with the same
+    leading column -- the raw records, say, to skip parsing):
+
+    1. cut the order into ``slices`` ranges at approximate quantiles of the
+       leading order column (a busy second is cut too); a row's slice is the
+       number of cut points at or below it, a pure function of the row;
+    2. a window per slice gives the maximum of the earlier rows of the slice;
+    3. one row per slice feeds a prefix over slices -- at most ``slices`` rows,
+       broadcast back.
+
+    With ``record_key``, rows sharing it must be identical copies: copies are
+    collapsed by a partial/final aggregate (so a record delivered very many
+    times shrinks inside each map task), the scan runs over one row per
+    record, and each record is re-emitted as often as it was delivered.
+    Rows tied on ``order`` see each other; only identical copies may tie.
     """
-    b = df.withColumn("_b", bucket)
-    local = b.withColumn("_lm", F.max(value).over(
+    spark = df.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lead = order[0]
+    base = df
+    if record_key:
+        base = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    key = F.col(lead).cast("double") if dict(base.dtypes)[lead] != "timestamp" else F.unix_micros(F.col(lead)).cast("double")
+    cuts = order_cuts(base, lead, n) if cuts is None else cuts
+    arr = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<double>")
+    sliced = base.withColumn("_b", F.size(F.filter(arr, lambda c: c <= key)))
+    local = sliced.withColumn("_lm", F.max(value).over(
         Window.partitionBy("_b").orderBy(*order).rowsBetween(_UNB, -1)))
-    # One row per bucket: the prefix over buckets runs on this summary only.
-    carry = (b.groupBy("_b").agg(F.max(value).alias("_bm"))
+    carry = (sliced.groupBy("_b").agg(F.max(value).alias("_bm"))
              .withColumn("_cm", F.max("_bm").over(Window.orderBy("_b").rowsBetween(_UNB, -1)))
              .drop("_bm"))
-    return (local.join(carry, "_b", "left")
-            .withColumn(out, F.greatest(F.col("_lm"), F.col("_cm")))
-            .drop("_b", "_lm", "_cm"))
+    scanned = (local.join(F.broadcast(carry), "_b", "left")
+               .withColumn(out, F.greatest(F.col("_lm"), F.col("_cm")))
+               .drop("_b", "_lm", "_cm"))
+    if not record_key:
+        return scanned
+    return (scanned.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .drop("_copy", "_copies"))

@@ -42,9 +42,19 @@ def message_id(topic: Column | str = "topic", partition: Column | str = "partiti
     return F.concat_ws("_", cols[0], cols[1].cast("string"), cols[2].cast("string"))
 
 
+def _once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    The optimizer would otherwise copy an aliased expression into every filter
+    and projection that uses it (one JSON parse per reference); a one-element
+    ``explode`` is a generator the copies cannot cross.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def _parsed(messages: DataFrame, value_col: str) -> DataFrame:
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    return messages.withColumn("_j", F.from_json(F.col(value_col).cast("string"), RAW_EVENT_SCHEMA, opts))
+    return _once(messages, F.from_json(F.col(value_col).cast("string"), RAW_EVENT_SCHEMA, opts), "_j")
 
 
 def _is_object(value_col: str) -> Column:
@@ -61,7 +71,7 @@ def parse_app_events(messages: DataFrame, value_col: str = "value", keep: list[s
     """
     keep = keep or []
     j = F.col("_j")
-    product = F.from_json(j["product"], PRODUCT_SCHEMA)
+    product = F.col("_p")
     cols = [message_id().alias("id")] if {"topic", "partition", "offset"} <= set(messages.columns) else []
     cols += [j[src].alias(dst) for src, dst in APP_EVENT_TEXT_FIELDS[:7]]
     cols += [F.coalesce(j[src].try_cast("int"), F.lit(0)).alias(dst) for src, dst in APP_EVENT_INT_FIELDS]
@@ -69,7 +79,8 @@ def parse_app_events(messages: DataFrame, value_col: str = "value", keep: list[s
     cols += [j[src].alias(dst) for src, dst in APP_EVENT_TEXT_FIELDS[8:]]
     cols += [product["category"].alias("category"), product["name"].alias("product")]
     cols += [F.col(c) for c in keep]
-    return _parsed(messages, value_col).where(_is_object(value_col)).select(*cols)
+    parsed = _parsed(messages, value_col).where(_is_object(value_col))
+    return _once(parsed, F.from_json(j["product"], PRODUCT_SCHEMA), "_p").select(*cols)
 
 
 def quarantine_app_events(messages: DataFrame, value_col: str = "value") -> DataFrame:
@@ -87,7 +98,7 @@ _DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
 def _traffic_fields(lines: DataFrame, line_col: str) -> DataFrame:
     fields = java_split(F.col(line_col), ",")
-    return lines.withColumn("_f", F.transform(fields, lambda x: ctrl_trim(x)))
+    return _once(lines, F.transform(fields, lambda x: ctrl_trim(x)), "_f")
 
 
 def _traffic_valid() -> Column:

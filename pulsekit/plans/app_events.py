@@ -15,7 +15,7 @@ from pulsekit.functions.timefmt import day_of, hour_of
 from pulsekit.operators.aggregates import approx_distinct_by, count_by
 from pulsekit.operators.enrich import enrich_ip
 from pulsekit.operators.firsts import flag_first_seen, flag_first_seen_approx
-from pulsekit.operators.ordered import max_before
+from pulsekit.operators.ordered import max_before, order_cuts
 from pulsekit.operators.parse import APP_EVENT_COLUMNS, message_id, quarantine_app_events
 from pulsekit.operators.windows import assign_windows, sliding_count, top_n, tumbling_agg, window_start, window_top_n
 from pulsekit.plans.common import PARSED_EVENTS_CTE, STARTUP, events, ip_number_sql, startups
@@ -45,7 +45,7 @@ def app_event_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def app_event_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records whose value is not a JSON object: topic, partition, offset, value."""
-    return quarantine_app_events(read_table(spark, base_dir, "app_messages"))
+    return quarantine_app_events(read_table(spark, base_dir, "app_messages", spread=True))
 
 
 APP_EVENT_PARSE_SQL = f"WITH {PARSED_EVENTS_CTE} SELECT {', '.join(APP_EVENT_COLUMNS)} FROM ev"
@@ -314,16 +314,13 @@ LATE_WINDOW_MS = 5000
 STREAM_DISORDER_MS = 20_000
 
 
-def _arrival_bucket():
-    # Seconds of receive time: monotone in arrival order (msg_time leads it).
-    return F.floor(F.unix_micros("msg_time") / F.lit(1_000_000))
-
-
 def events_with_max_before(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed events with ``max_before``: the largest time among rows strictly earlier in
     arrival order (msg_time, topic, partition, offset); null for the first row."""
     ev = events(spark, base_dir, keep=ARRIVAL)
-    return max_before(ev, ARRIVAL, "time", "max_before", _arrival_bucket())
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = order_cuts(read_table(spark, base_dir, "app_messages"), "msg_time", slices)
+    return max_before(ev, ARRIVAL, "time", "max_before", slices, ["topic", "partition", "offset"], cuts)
 
 
 def late_event_split_tagged(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -333,14 +330,15 @@ def late_event_split_tagged(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_event_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """On-time events per (5-second window, event); rows whose window had closed go to a late table.
+    """On-time events per (5-second window, event); rows whose window had closed go to a late output.
 
-    The tagged rows are written once; both outputs read that table.
+    The tagged rows are written once, partitioned by the late flag: the
+    ``late=true`` folder is the side output (id, event, time) and the counts
+    read the ``late=false`` folder.
     """
-    path = write_side_output(spark, late_event_split_tagged(spark, base_dir), "late_event_split", "tagged")
-    tagged = spark.read.parquet(path)
-    tagged.where("late").select("id", "event", "time").write.mode("overwrite").parquet(path + "_late")
-    on_time = tagged.where(~F.col("late"))
+    path = f"{work_dir(spark, 'late_event_split')}/tagged"
+    late_event_split_tagged(spark, base_dir).write.partitionBy("late").parquet(path)
+    on_time = spark.read.parquet(f"{path}/late=false")
     return tumbling_agg(on_time, ["event"], "time", LATE_WINDOW_MS, F.count(F.lit(1)).alias("count"))
 
 

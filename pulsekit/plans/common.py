@@ -15,7 +15,7 @@ STARTUP = "startup"
 def events(spark: SparkSession, base_dir: str, keep: list[str] | None = None) -> DataFrame:
     """Parsed app events (every record, redelivered copies included)."""
     apply_conf(spark)
-    return parse_app_events(read_table(spark, base_dir, "app_messages"), keep=keep)
+    return parse_app_events(read_table(spark, base_dir, "app_messages", spread=True), keep=keep)
 
 
 def startups(spark: SparkSession, base_dir: str, keep: list[str] | None = None) -> DataFrame:

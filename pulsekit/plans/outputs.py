@@ -19,3 +19,13 @@ def derby_url(spark: SparkSession, job: str, name: str = "db") -> str:
     path = work_dir(spark, job)
     path = path[len("file:"):] if path.startswith("file:") else path
     return f"jdbc:derby:{path}/{name};create=true"
+
+
+def stage(spark: SparkSession, df: DataFrame, job: str, name: str = "staged") -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back.
+
+    Cuts the lineage where a costly input (JSON parsing) feeds several
+    branches of one plan: every branch then scans the columnar copy, and a
+    lost executor recomputes from the copy rather than from the raw records.
+    """
+    return spark.read.parquet(write_side_output(spark, df, job, name))

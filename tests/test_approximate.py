@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, duck
+from sparkcheck import data_dir, duck
 from pulsekit.operators.firsts import bloom_parameters, flag_first_seen, flag_first_seen_approx
 from pulsekit.plans import app_events
 
