@@ -13,6 +13,19 @@ from pyspark.sql import functions as F
 
 from pulsekit.operators.windows import window_start
 
+NULL_KEY_SPREAD = 1024
+
+
+def _null_spread(df: DataFrame, key: str) -> DataFrame:
+    """Add ``_spread``: 0 for rows with a key, a hash bucket 1..N for null keys.
+
+    Null keys never match, but they would all hash to one shuffle partition;
+    joining on (key, _spread) against a right side whose _spread is 0 spreads
+    them while leaving every match unchanged.
+    """
+    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(NULL_KEY_SPREAD)) + 1
+    return df.withColumn("_spread", F.when(F.col(key).isNull(), bucket).otherwise(F.lit(0)))
+
 
 def window_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, size_ms: int,
                 how: str = "left", right_prefix: str = "r_") -> DataFrame:
@@ -21,12 +34,12 @@ def window_join(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
     Right columns other than the key are renamed with ``right_prefix``; the
     result carries ``window_start`` of the left row.
     """
-    lw = left.withColumn("window_start", window_start(left_time, size_ms))
+    lw = _null_spread(left.withColumn("window_start", window_start(left_time, size_ms)), key)
     rcols = [c for c in right.columns if c != key]
     rw = right.select(F.col(key).alias("_rk"), window_start(right_time, size_ms).alias("_rw"),
-                      *[F.col(c).alias(right_prefix + c) for c in rcols])
-    cond = (lw[key] == rw["_rk"]) & (lw["window_start"] == rw["_rw"])
-    return lw.join(rw, cond, how).drop("_rk", "_rw")
+                      F.lit(0).alias("_rs"), *[F.col(c).alias(right_prefix + c) for c in rcols])
+    cond = (lw[key] == rw["_rk"]) & (lw["window_start"] == rw["_rw"]) & (lw["_spread"] == rw["_rs"])
+    return lw.join(rw, cond, how).drop("_rk", "_rw", "_rs", "_spread")
 
 
 def window_cogroup(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, size_ms: int,
@@ -48,5 +61,6 @@ def window_cogroup(left: DataFrame, right: DataFrame, key: str, left_time: str,
 def lookup_join(left: DataFrame, right: DataFrame, key: str, right_prefix: str = "r_", how: str = "left") -> DataFrame:
     """Every left row with every right row of equal ``key`` (left outer by default)."""
     rcols = [c for c in right.columns if c != key]
-    r = right.select(F.col(key).alias("_rk"), *[F.col(c).alias(right_prefix + c) for c in rcols])
-    return left.join(r, left[key] == r["_rk"], how).drop("_rk")
+    lw = _null_spread(left, key)
+    r = right.select(F.col(key).alias("_rk"), F.lit(0).alias("_rs"), *[F.col(c).alias(right_prefix + c) for c in rcols])
+    return lw.join(r, (lw[key] == r["_rk"]) & (lw["_spread"] == r["_rs"]), how).drop("_rk", "_rs", "_spread")
