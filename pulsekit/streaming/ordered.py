@@ -124,3 +124,79 @@ def flush_failure_pairs(spark: SparkSession, root: str, within: int = 3, step: s
         last = _latest_before(spark, f"{root}/last", vs[-1])
         _release(spark, root, pending, last, step, within, 99_999_999, None)
     return spark.read.parquet(f"{root}/pairs").drop("batch")
+
+
+def _null_safe_left(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    r = right.select(*[F.col(k).alias("_r_" + k) for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        t = left[k].eqNullSafe(r["_r_" + k])
+        cond = t if cond is None else cond & t
+    return left.join(r, cond, "left").drop(*["_r_" + k for k in keys])
+
+
+def start_running_totals(rows: DataFrame, keys: list[str], order: str, value: str, root: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Per-row running totals and their retract/add changelog from a stream ordered by ``order``.
+
+    Carry: the last total per key.  Outputs ``root/totals/batch=*`` (order,
+    *keys, value, total) and ``root/changelog/batch=*`` (order, step, is_add,
+    *keys, value).
+    """
+    from pulsekit.operators.ordered import changelog, running_total
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        carry = _latest_before(spark, f"{root}/carry", batch_id)
+        local = running_total(batch.select(order, *keys, value), keys, order, value, "_run")
+        if carry is not None:
+            local = _null_safe_left(local, carry.withColumnRenamed("total", "_c"), keys)
+        else:
+            local = local.withColumn("_c", F.lit(None).cast("double"))
+        totals = local.withColumn("total", F.coalesce(F.col("_c"), F.lit(0.0)) + F.col("_run")).cache()
+        totals.select(order, *keys, value, "total").write.mode("overwrite").parquet(
+            f"{root}/totals/batch={batch_id:08d}")
+        # Seed each key's previous total with the carry, as a row just before the batch.
+        seeds = (totals.where(F.col("_c").isNotNull()).groupBy(*keys)
+                 .agg(F.min(order).alias("_first"), F.first("_c").alias("total"))
+                 .select(*keys, (F.col("_first") - F.lit(1)).alias(order), "total", F.lit(True).alias("_seed")))
+        seq = totals.select(*keys, order, "total", F.lit(False).alias("_seed")).unionByName(seeds)
+        ch = changelog(seq, keys, order, "total", value)
+        seed_orders = seeds.select(*keys, F.col(order).alias("_so"))
+        ch = _null_safe_left(ch, seed_orders, keys).where(F.col("_so").isNull() | (F.col(order) != F.col("_so")))
+        ch.drop("_so").write.mode("overwrite").parquet(f"{root}/changelog/batch={batch_id:08d}")
+        newest = (totals.groupBy(*keys).agg(F.max_by("total", order).alias("total")))
+        merged = newest if carry is None else (
+            carry.join(newest.select(*keys), keys, "left_anti").unionByName(newest))
+        merged.write.mode("overwrite").parquet(version_path(f"{root}/carry", batch_id + 1))
+        totals.unpersist()
+
+    return _start(rows, process, checkpoint, trigger)
+
+
+def start_first_seen(events: DataFrame, scope: list[str], id_col: str, order: list[str], out_col: str,
+                     root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """First-seen flags over a stream: the first row per (scope, id) across all batches gets 1.
+
+    Carry: the (scope, id) pairs already seen (exact state).  Batches must
+    arrive in arrival order.  Outputs ``root/rows/batch=*``.
+    """
+    from pulsekit.operators.firsts import flag_first_seen
+
+    keys = [*scope, id_col]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = _latest_before(spark, f"{root}/seen", batch_id)
+        rows = batch.withColumn("_orig", F.col(out_col))
+        flagged = flag_first_seen(rows, scope, id_col, order, out_col)
+        if seen is not None:
+            flagged = _null_safe_left(flagged, seen.withColumn("_seen", F.lit(True)), keys)
+            flagged = (flagged.withColumn(out_col, F.when(F.col("_seen").isNotNull(), F.col("_orig"))
+                                          .otherwise(F.col(out_col))).drop("_seen"))
+        flagged.drop("_orig").write.mode("overwrite").parquet(f"{root}/rows/batch={batch_id:08d}")
+        fresh = batch.select(*keys).dropDuplicates()
+        merged = fresh if seen is None else seen.unionByName(fresh).dropDuplicates()
+        merged.write.mode("overwrite").parquet(version_path(f"{root}/seen", batch_id + 1))
+
+    return _start(events, process, checkpoint, trigger)
