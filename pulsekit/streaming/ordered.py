@@ -200,3 +200,42 @@ def start_first_seen(events: DataFrame, scope: list[str], id_col: str, order: li
         merged.write.mode("overwrite").parquet(version_path(f"{root}/seen", batch_id + 1))
 
     return _start(events, process, checkpoint, trigger)
+
+
+def start_every_n(rows: DataFrame, keys: list[str], order: str, value: str, n: int, root: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Mean of each consecutive group of ``n`` rows per key from a stream ordered by ``order``.
+
+    Carry: rows seen per key and the rows of each key's open group (fewer
+    than ``n``).  Outputs ``root/groups/batch=*`` (*keys, group_no,
+    last_<order>, avg).
+    """
+    from pulsekit.operators.ordered import row_index
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = _latest_before(spark, f"{root}/seen", batch_id)
+        pending = _latest_before(spark, f"{root}/pending", batch_id)
+        local = row_index(batch.select(*keys, order, value), keys, order, "_i")
+        if seen is not None:
+            local = _null_safe_left(local, seen.withColumnRenamed("n", "_n0"), keys)
+        else:
+            local = local.withColumn("_n0", F.lit(0).cast("bigint"))
+        local = local.select(*keys, order, value, (F.coalesce(F.col("_n0"), F.lit(0)) + F.col("_i")).alias("_idx"))
+        allrows = local if pending is None else pending.unionByName(local)
+        grouped = allrows.withColumn("group_no", F.floor((F.col("_idx") - 1) / n) + 1).cache()
+        sizes = grouped.groupBy(*keys, "group_no").agg(F.count(F.lit(1)).alias("_size"))
+        full = (grouped.groupBy(*keys, "group_no")
+                .agg(F.count(F.lit(1)).alias("_size"), F.max(order).alias("last_" + order), F.sum(value).alias("_s"))
+                .where(F.col("_size") == n)
+                .select(*keys, F.col("group_no").cast("bigint"), "last_" + order, (F.col("_s") / F.lit(n)).alias("avg")))
+        full.write.mode("overwrite").parquet(f"{root}/groups/batch={batch_id:08d}")
+        open_rows = (grouped.join(sizes.where(F.col("_size") < n).drop("_size"), [*keys, "group_no"], "left_semi")
+                     .drop("group_no"))
+        open_rows.write.mode("overwrite").parquet(version_path(f"{root}/pending", batch_id + 1))
+        counts = local.groupBy(*keys).agg(F.max("_idx").alias("n"))
+        merged = counts if seen is None else seen.join(counts.select(*keys), keys, "left_anti").unionByName(counts)
+        merged.write.mode("overwrite").parquet(version_path(f"{root}/seen", batch_id + 1))
+        grouped.unpersist()
+
+    return _start(rows, process, checkpoint, trigger)
