@@ -82,7 +82,7 @@ def flag_first_seen_approx(df: DataFrame, scope: list[str], id_col: str, order:
     out_schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in firsts.schema.fields
                             if f.name in keys + order] + ["_unseen boolean"])
 
-    def judge(pdf: pd.DataFrame) -> pd.DataFrame:
+    def mark_unseen(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="mergesort")
         filt = np.zeros(bits, dtype=bool)
         h1 = pdf["_h1"].to_numpy(dtype=np.int64).astype(np.uint64)
@@ -97,8 +97,8 @@ def flag_first_seen_approx(df: DataFrame, scope: list[str], id_col: str, order:
         out["_unseen"] = unseen
         return out
 
-    judged = firsts.groupBy(*scope, "_bucket").applyInPandas(judge, out_schema)
-    joined = (df.join(judged.select(*[F.col(c).alias("_f_" + c) for c in [*keys, *order]], "_unseen"),
+    marked = firsts.groupBy(*scope, "_bucket").applyInPandas(mark_unseen, out_schema)
+    joined = (df.join(marked.select(*[F.col(c).alias("_f_" + c) for c in [*keys, *order]], "_unseen"),
                       [df[c].eqNullSafe(F.col("_f_" + c)) for c in [*keys, *order]], "left")
               .drop(*["_f_" + c for c in [*keys, *order]]))
     cols = df.columns

@@ -83,6 +83,26 @@ def parse_app_events(messages: DataFrame, value_col: str = "value", keep: list[s
     return _once(parsed, F.from_json(j["product"], PRODUCT_SCHEMA), "_p").select(*cols)
 
 
+def tag_app_events(messages: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """Every record once, parsed: the event columns, ``keep``, the raw ``value`` and
+    ``_ok`` (the value is a JSON object).  One parse serves both the events
+    (``_ok``) and the quarantine (not ``_ok``)."""
+    keep = keep or []
+    j = F.col("_j")
+    base = _parsed(messages, value_col).withColumn("_ok", F.coalesce(_is_object(value_col), F.lit(False)))
+    base = _once(base, F.from_json(j["product"], PRODUCT_SCHEMA), "_p")
+    p = F.col("_p")
+    cols = [message_id().alias("id")]
+    cols += [j[src].alias(dst) for src, dst in APP_EVENT_TEXT_FIELDS[:7]]
+    cols += [F.coalesce(j[src].try_cast("int"), F.lit(0)).alias(dst) for src, dst in APP_EVENT_INT_FIELDS]
+    cols += [j["ip"].alias("ip"), F.coalesce(j["time"].try_cast("bigint"), F.lit(0)).alias("time")]
+    cols += [j[src].alias(dst) for src, dst in APP_EVENT_TEXT_FIELDS[8:]]
+    cols += [p["category"].alias("category"), p["name"].alias("product")]
+    raw = [c for c in ("topic", "partition", "offset") if c not in keep]
+    return base.select(*cols, *[F.col(c) for c in keep], *raw,
+                       F.col(value_col).cast("string").alias("_value"), "_ok")
+
+
 def quarantine_app_events(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Records whose value is not a JSON object, with their position and raw value."""
     keep = [c for c in ("topic", "partition", "offset") if c in messages.columns]

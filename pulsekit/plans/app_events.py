@@ -302,7 +302,7 @@ def province_counts_hash_rows(spark: SparkSession, base_dir: str,
 
 def first_seen_device_flags_approx(spark: SparkSession, base_dir: str, capacity: int = 1_000_000,
                                    fpp: float = 0.03) -> DataFrame:
-    """Startups with nu2 = 1 on first startups judged by per-device-type Bloom filters."""
+    """Startups with nu2 = 1 on first startups tested against per-device-type Bloom filters."""
     st = startups(spark, base_dir, keep=ARRIVAL).select("id", "device", "device_type", "nu2", *ARRIVAL)
     flagged = flag_first_seen_approx(st, ["device_type"], "device", ARRIVAL, "nu2", capacity, fpp)
     return flagged.select("id", "device", "device_type", "msg_time", "nu2")
