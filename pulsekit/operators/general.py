@@ -38,6 +38,13 @@ def parse_delimited(df: DataFrame, col: str, schema: str | StructType, sep: str
     return df.select(*out)
 
 
+def json_fields(df: DataFrame, col: str, *names: str) -> DataFrame:
+    """Add the named top-level fields of the JSON text in ``col`` as string columns
+    (one parse per row; a field holding an object or number keeps its JSON text)."""
+    parsed = df.select("*", F.json_tuple(F.col(col), *names))
+    return parsed.toDF(*df.columns, *names)
+
+
 def keep_differs(df: DataFrame, col: str, value) -> DataFrame:
     """Rows whose ``col`` is not ``value``; a null passes (it differs from any value)."""
     return df.where(~F.col(col).eqNullSafe(F.lit(value)))

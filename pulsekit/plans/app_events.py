@@ -324,6 +324,7 @@ def events_with_max_before(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_event_split_tagged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every event with ``late``: its 5-second window ended at or before the largest time of earlier arrivals."""
     tagged = events_with_max_before(spark, base_dir).select("id", "event", "time", "max_before")
     end = window_start("time", LATE_WINDOW_MS) + F.lit(LATE_WINDOW_MS)
     return tagged.withColumn("late", F.coalesce(end <= F.col("max_before"), F.lit(False))).drop("max_before")

@@ -18,7 +18,8 @@ from pulsekit.operators.partitioning import route_partitions
 from pulsekit.plans.common import PARSED_TRAFFIC_CTE, traffic
 from pulsekit.plans.outputs import derby_url, write_side_output
 from pulsekit.session import work_dir
-from pulsekit.sinks.files import read_csv_table, write_csv_table
+from pulsekit.sinks.files import write_csv_table
+from pulsekit.sources.files import read_csv_table
 from pulsekit.sinks.jdbc import execute_sql, read_jdbc, upsert_jdbc
 from pulsekit.sinks.keyed import write_hash
 from pulsekit.sources.tables import read_table

@@ -16,11 +16,3 @@ def write_csv_table(df: DataFrame, path: str, columns: list[str] | None = None,
     if columns is not None:
         df = df.toDF(*columns)
     df.write.mode(mode).option("header", False).csv(path)
-
-
-def read_csv_table(spark: SparkSession, path: str, schema: str, view: str | None = None) -> DataFrame:
-    """Headerless CSV read with a declared schema, optionally registered as a view."""
-    df = spark.read.schema(schema).option("header", False).option("mode", "FAILFAST").csv(path)
-    if view:
-        df.createOrReplaceTempView(view)
-    return df

@@ -67,3 +67,10 @@ def test_blacklist_fail_mode(spark):
     from pulsekit.plans.text import blacklist_guard
     with pytest.raises(Exception, match="rejected row"):
         blacklist_guard(spark, data_dir("sf0.001"), mode="fail").collect()
+
+
+def test_json_fields(spark):
+    from pulsekit.operators.general import json_fields
+    df = spark.createDataFrame([('{"a":"x","b":2,"c":{"d":1}}',), ("oops",)], "v string")
+    got = [tuple(r) for r in json_fields(df, "v", "a", "b", "c").collect()]
+    assert got == [('{"a":"x","b":2,"c":{"d":1}}', "x", "2", '{"d":1}'), ("oops", None, None, None)]
