@@ -19,7 +19,7 @@ from pulsekit.operators.ordered import max_before, order_cuts
 from pulsekit.operators.parse import APP_EVENT_COLUMNS, message_id, quarantine_app_events
 from pulsekit.operators.windows import assign_windows, sliding_count, top_n, tumbling_agg, window_start, window_top_n
 from pulsekit.plans.common import PARSED_EVENTS_CTE, STARTUP, events, ip_number_sql, startups
-from pulsekit.plans.outputs import write_side_output
+from pulsekit.plans.outputs import reliable_checkpoint, write_side_output
 from pulsekit.session import work_dir
 from pulsekit.sinks.keyed import write_documents, write_hash
 from pulsekit.sinks.landing import land_once
@@ -154,7 +154,7 @@ FROM evp WHERE event = 'startup' GROUP BY 1, 2, 3, 4"""
 def first_seen_device_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Startups with nu = 1 on each (device_type, device)'s first startup in arrival order."""
     st = startups(spark, base_dir, keep=ARRIVAL).select("id", "device", "device_type", "nu", *ARRIVAL)
-    flagged = flag_first_seen(st, ["device_type"], "device", ARRIVAL, "nu")
+    flagged = flag_first_seen(reliable_checkpoint(spark, st), ["device_type"], "device", ARRIVAL, "nu")
     return flagged.select("id", "device", "device_type", "msg_time", "nu")
 
 
@@ -173,7 +173,7 @@ SELECT id, device, device_type, msg_time, CASE WHEN rn = 1 THEN 1 ELSE nu END AS
 def new_device_startup_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Startups per (os, nu) after flagging first startups per (device_type, device)."""
     st = startups(spark, base_dir, keep=ARRIVAL).select("id", "device", "device_type", "os", "nu", *ARRIVAL)
-    flagged = flag_first_seen(st, ["device_type"], "device", ARRIVAL, "nu")
+    flagged = flag_first_seen(reliable_checkpoint(spark, st), ["device_type"], "device", ARRIVAL, "nu")
     return count_by(flagged.select("os", "nu"), ["os", "nu"])
 
 
@@ -304,7 +304,7 @@ def first_seen_device_flags_approx(spark: SparkSession, base_dir: str, capacity:
                                    fpp: float = 0.03) -> DataFrame:
     """Startups with nu2 = 1 on first startups tested against per-device-type Bloom filters."""
     st = startups(spark, base_dir, keep=ARRIVAL).select("id", "device", "device_type", "nu2", *ARRIVAL)
-    flagged = flag_first_seen_approx(st, ["device_type"], "device", ARRIVAL, "nu2", capacity, fpp)
+    flagged = flag_first_seen_approx(reliable_checkpoint(spark, st), ["device_type"], "device", ARRIVAL, "nu2", capacity, fpp)
     return flagged.select("id", "device", "device_type", "msg_time", "nu2")
 
 

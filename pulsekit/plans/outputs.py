@@ -29,3 +29,15 @@ def stage(spark: SparkSession, df: DataFrame, job: str, name: str = "staged") ->
     lost executor recomputes from the copy rather than from the raw records.
     """
     return spark.read.parquet(write_side_output(spark, df, job, name))
+
+
+def reliable_checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the cluster's checkpoint folder.
+
+    Used where a parsed input feeds several branches of one plan (an
+    aggregate and a join back): the JSON is parsed once, and a lost executor
+    recomputes from the checkpoint files, not from the raw records.
+    """
+    from pulsekit.session import checkpoint_root
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
