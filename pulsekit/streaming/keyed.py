@@ -73,3 +73,47 @@ def device_sessions(events: DataFrame, gap_ms: int = 1_800_000, delay: str = "10
              .withWatermark("event_ts", delay))
     return keyed_process(timed, ["device"], step, SESSION_SCHEMA,
                          "session_start bigint, last bigint, events bigint")
+
+
+def first_seen_bloom(events: DataFrame, scope: list[str], id_col: str, order: list[str], out_col: str,
+                     capacity: int = 1_000_000, fpp: float = 0.03, buckets: int = 16) -> DataFrame:
+    """Streaming first-seen flags with bounded state: one Bloom filter per (scope, hash bucket).
+
+    Each group's filter (``capacity / buckets`` ids at rate ``fpp``) is the
+    group's state.  Rows of a batch are taken in ``order``; a row whose id the
+    filter has not seen gets ``out_col`` = 1 and is added; every other row keeps
+    its ``out_col``.  A repeat is never flagged (no false negatives); a first
+    row may keep its flag on a false positive.  Batches must follow ``order``.
+    """
+    import numpy as np
+
+    from pulsekit.operators.firsts import bloom_parameters
+    bits, hashes = bloom_parameters(max(1, capacity // buckets), fpp)
+    cols = events.columns
+    keyed = events.select("*", F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets)).alias("_bucket"),
+                          F.xxhash64(F.lit("a"), F.col(id_col)).alias("_h1"),
+                          F.xxhash64(F.lit("b"), F.col(id_col)).alias("_h2"))
+    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in events.schema.fields)
+
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        filt = (np.frombuffer(bytes(state.get[0]), dtype=np.uint8).copy() if state.exists
+                else np.zeros((bits + 7) // 8, dtype=np.uint8))
+        pdf = pd.concat(list(batches)).sort_values(order, kind="mergesort")
+        h1 = pdf["_h1"].to_numpy(dtype=np.int64).astype(np.uint64)
+        h2 = pdf["_h2"].to_numpy(dtype=np.int64).astype(np.uint64) | np.uint64(1)
+        steps = np.arange(hashes, dtype=np.uint64)
+        flags = pdf[out_col].to_numpy().copy()
+        for i in range(len(pdf)):
+            pos = ((h1[i] + steps * h2[i]) % np.uint64(bits)).astype(np.int64)
+            byte, bit = pos // 8, (pos % 8).astype(np.uint8)
+            if not ((filt[byte] >> bit) & 1).all():
+                flags[i] = 1
+                np.bitwise_or.at(filt, byte, (np.uint8(1) << bit))
+        state.update((filt.tobytes(),))
+        out = pdf[cols].copy()
+        out[out_col] = flags
+        yield out
+
+    ship_package()
+    return keyed.groupBy(*scope, "_bucket").applyInPandasWithState(
+        step, out_schema, "filter binary", "append", GroupStateTimeout.NoTimeout)
