@@ -15,6 +15,7 @@ from pulsekit.functions.timefmt import day_of, hour_of
 from pulsekit.operators.aggregates import approx_distinct_by, count_by
 from pulsekit.operators.enrich import enrich_ip
 from pulsekit.operators.firsts import flag_first_seen, flag_first_seen_approx
+from pulsekit.operators.late import split_late
 from pulsekit.operators.ordered import max_before, order_cuts
 from pulsekit.operators.parse import APP_EVENT_COLUMNS, message_id, quarantine_app_events
 from pulsekit.operators.windows import assign_windows, sliding_count, top_n, tumbling_agg, window_start, window_top_n
@@ -325,9 +326,11 @@ def events_with_max_before(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_event_split_tagged(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every event with ``late``: its 5-second window ended at or before the largest time of earlier arrivals."""
-    tagged = events_with_max_before(spark, base_dir).select("id", "event", "time", "max_before")
-    end = window_start("time", LATE_WINDOW_MS) + F.lit(LATE_WINDOW_MS)
-    return tagged.withColumn("late", F.coalesce(end <= F.col("max_before"), F.lit(False))).drop("max_before")
+    ev = events(spark, base_dir, keep=ARRIVAL)
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = order_cuts(read_table(spark, base_dir, "app_messages"), "msg_time", slices)
+    tagged = split_late(ev, "time", LATE_WINDOW_MS, ARRIVAL, record_key=["topic", "partition", "offset"], cuts=cuts)
+    return tagged.select("id", "event", "time", "late")
 
 
 def late_event_split(spark: SparkSession, base_dir: str) -> DataFrame:

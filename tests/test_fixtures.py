@@ -241,3 +241,32 @@ def test_keyed_hash_replay(spark, tmp_path):
     update = spark.createDataFrame([("h", "x", "1.0")], "hash string, field string, value string")
     write_hash(spark, update, path)
     assert sorted(tuple(r) for r in read_keyed(spark, path).collect()) == [("h", "a", "7000.0"), ("h", "x", "1.0")]
+
+
+def test_split_late_sums(spark):
+    from pulsekit.operators.late import split_late
+    rows = [(1000, 1, 1), (7000, 2, 2), (2000, 10, 3), (6000, 20, 4)]
+    df = spark.createDataFrame(rows, "time long, n long, seq long")
+    tagged = split_late(df, "time", 5000, ["seq"])
+    late = [(r.time, r.n) for r in tagged.where("late").collect()]
+    sums = {r.window_start: r.n for r in tumbling_agg(tagged.where(~F.col("late")), [], "time", 5000,
+                                                       F.sum("n").alias("n")).collect()}
+    assert late == [(2000, 10)] and sums == {0: 1, 5000: 22}
+    delayed = split_late(df, "time", 5000, ["seq"], delay_ms=3000)
+    assert delayed.where("late").count() == 0
+
+
+def test_distinct_untrimmed_tokens(spark):
+    from pulsekit.operators.tokens import tokenize
+    df = spark.createDataFrame([("h, s",), ("h, f",), ("f, f",)], "value string")
+    got = sorted(r.token for r in tokenize(df, "value", out="token").distinct().collect())
+    assert got == [" f", " s", "f", "h"]
+
+
+def test_co_flat_map_separator_per_input(spark):
+    from pulsekit.operators.general import union_all
+    from pulsekit.operators.tokens import tokenize
+    letters = spark.createDataFrame([("a b c ",), ("d e f",)], "value string")
+    digits = spark.createDataFrame([("1 2 3 ",), ("4 5 6",)], "value string")
+    out = union_all(tokenize(letters, "value", " ", out="token"), tokenize(digits, "value", ",", out="token"))
+    assert sorted(r.token for r in out.collect()) == ["1 2 3 ", "4 5 6", "a", "b", "c", "d", "e", "f"]
