@@ -9,14 +9,14 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import DataType, StructType
 
 from pulsekit.functions.text import camel_case_name, ctrl_trim, java_split
 from pulsekit.session import ship_package
 
 
 def _schema(schema: str | StructType) -> StructType:
-    return schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
+    return schema if isinstance(schema, StructType) else DataType.fromDDL(schema)
 
 
 def parse_delimited(df: DataFrame, col: str, schema: str | StructType, sep: str = ",", trim: bool = True,

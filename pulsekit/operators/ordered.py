@@ -16,7 +16,7 @@ previous non-empty bucket, maxima take the maximum of all earlier buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_WIDTH = 65536

@@ -18,7 +18,7 @@ from pulsekit.operators.firsts import flag_first_seen, flag_first_seen_approx
 from pulsekit.operators.late import split_late
 from pulsekit.operators.ordered import max_before, order_cuts
 from pulsekit.operators.parse import APP_EVENT_COLUMNS, message_id, quarantine_app_events
-from pulsekit.operators.windows import assign_windows, sliding_count, top_n, tumbling_agg, window_start, window_top_n
+from pulsekit.operators.windows import assign_windows, sliding_count, top_n, tumbling_agg, window_top_n
 from pulsekit.plans.common import PARSED_EVENTS_CTE, STARTUP, events, ip_number_sql, startups
 from pulsekit.plans.outputs import reliable_checkpoint, write_side_output
 from pulsekit.session import work_dir

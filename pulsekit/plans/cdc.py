@@ -14,7 +14,6 @@ from pulsekit.operators.cdc import (binlog_row_json, cdc_normalize as normalize,
                                     latest_per_key, live_rows, retract_stream)
 from pulsekit.operators.cdc_state import merge_state_version
 from pulsekit.session import apply_conf, work_dir
-from pulsekit.sinks.keyed import read_keyed
 from pulsekit.sources.tables import read_table
 
 USER_DB, USER_TABLE = "pk_cdc", "user"
@@ -122,7 +121,3 @@ def binlog_insert_json(spark: SparkSession, base_dir: str, database: str = "pkdb
     rows = read_table(spark, base_dir, "binlog_rows")
     return (rows.where((F.col("db_name") == database) & (F.col("event_type") == "INSERT"))
             .select("log_pos", "row_index", "table_name", binlog_row_json(F.col("after_columns")).alias("json")))
-
-
-def read_user_state(spark: SparkSession, table_path: str) -> DataFrame | None:
-    return read_keyed(spark, table_path)

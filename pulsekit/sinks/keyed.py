@@ -14,7 +14,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{8})$")
 

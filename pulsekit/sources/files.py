@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +22,10 @@ def read_lines_recursive(spark: SparkSession, root: str) -> DataFrame:
     file_path = F.col("_metadata.file_path")
     # The scan reports absolute URIs; strip everything up to the root folder's name.
     root_name = root.rstrip("/").split("/")[-1]
-    rel = F.regexp_extract(file_path, f"/{_re_escape(root_name)}/(.*)$", 1)
+    rel = F.regexp_extract(file_path, f"/{re.escape(root_name)}/(.*)$", 1)
     return df.select(rel.alias("path"), F.col("value").alias("line"))
 
 
-def _re_escape(s: str) -> str:
-    import re
-    return re.escape(s)
-
-
 def number_sequence(spark: SparkSession, lo: int, hi: int, partitions: int | None = None) -> DataFrame:
     """Integers ``lo..hi`` inclusive, generated in parallel (column ``value``)."""
     return spark.range(lo, hi + 1, 1, partitions).withColumnRenamed("id", "value")

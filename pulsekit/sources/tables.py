@@ -28,12 +28,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = Fal
     except Exception:
         return df
     return df.repartition(floor) if splits < floor else df
-
-
-def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a Parquet folder as a stream with the schema of what is already there."""
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)

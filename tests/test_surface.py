@@ -1,8 +1,6 @@
 """The smaller pieces of the public surface: metrics, processing-time windows,
 SQL over frames, sources and stream sinks."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from sparkcheck import data_dir
