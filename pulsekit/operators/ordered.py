@@ -135,6 +135,16 @@ def order_cuts(df: DataFrame, col: str, slices: int) -> list[float]:
     return sorted(set(probe.approxQuantile("_k", [i / slices for i in range(1, slices)], 0.001))) if slices > 1 else []
 
 
+def _slice_by(df: DataFrame, col: str, cuts: list[float], out: str) -> DataFrame:
+    """``out`` = number of cut points at or below ``col`` (binary search in the JVM)."""
+    from pyspark.ml.feature import Bucketizer
+    if not cuts:
+        return df.withColumn(out, F.lit(0))
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    b = Bucketizer(splits=splits, inputCol=col, outputCol=out, handleInvalid="keep")
+    return b.transform(df).withColumn(out, F.col(out).cast("int"))
+
+
 def max_before(df: DataFrame, order: list[str], value: str, out: str, slices: int | None = None,
                record_key: list[str] | None = None, cuts: list[float] | None = None) -> DataFrame:
     """Largest ``value`` among rows strictly earlier by ``order`` (null for the first row).
@@ -145,7 +155,8 @@ def max_before(df: DataFrame, order: list[str], value: str, out: str, slices: in
 
     1. cut the order into ``slices`` ranges at approximate quantiles of the
        leading order column (a busy second is cut too); a row's slice is the
-       number of cut points at or below it, a pure function of the row;
+       number of cut points at or below it (a binary search), a pure function
+       of the row;
     2. a window per slice gives the maximum of the earlier rows of the slice;
     3. one row per slice feeds a prefix over slices -- at most ``slices`` rows,
        broadcast back.
@@ -164,8 +175,7 @@ def max_before(df: DataFrame, order: list[str], value: str, out: str, slices: in
         base = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     key = F.col(lead).cast("double") if dict(base.dtypes)[lead] != "timestamp" else F.unix_micros(F.col(lead)).cast("double")
     cuts = order_cuts(base, lead, n) if cuts is None else cuts
-    arr = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<double>")
-    sliced = base.withColumn("_b", F.size(F.filter(arr, lambda c: c <= key)))
+    sliced = _slice_by(base.withColumn("_k", key), "_k", cuts, "_b").drop("_k")
     local = sliced.withColumn("_lm", F.max(value).over(
         Window.partitionBy("_b").orderBy(*order).rowsBetween(_UNB, -1)))
     carry = (sliced.groupBy("_b").agg(F.max(value).alias("_bm"))
