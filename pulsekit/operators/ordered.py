@@ -38,17 +38,30 @@ def _bucketed(df: DataFrame, order: str, width: int) -> DataFrame:
 
 
 def running_total(df: DataFrame, keys: list[str], order: str, value: str, out: str = "total",
-                  width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Sum of ``value`` over the key's rows with ``order`` up to and including this row."""
+                  width: int = DEFAULT_WIDTH, prev_out: str | None = None) -> DataFrame:
+    """Sum of ``value`` over the key's rows with ``order`` up to and including this row.
+
+    With ``prev_out``, also the previous row's total (null on the key's first
+    row), equal to the total emitted on that row.  A bucket's carry is built
+    from the running sums at the last rows of the earlier buckets, so totals
+    and previous totals agree exactly across bucket boundaries.
+    """
     b = _bucketed(df, order, width)
-    local = b.withColumn("_local", F.sum(value).over(
-        Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(_UNB, Window.currentRow)))
-    carry = (b.groupBy(*keys, "_b").agg(F.sum(value).alias("_bt"))
+    w = Window.partitionBy(*keys, "_b").orderBy(order)
+    local = (b.withColumn("_local", F.sum(value).over(w.rowsBetween(_UNB, Window.currentRow)))
+             .withColumn("_prev_local", F.lag("_local").over(w)))
+    carry = (local.groupBy(*keys, "_b").agg(F.max_by("_local", order).alias("_bt"))
+             .withColumn("_seen", F.count(F.lit(1)).over(
+                 Window.partitionBy(*keys).orderBy("_b").rowsBetween(_UNB, -1)))
              .withColumn("_carry", F.coalesce(F.sum("_bt").over(
                  Window.partitionBy(*keys).orderBy("_b").rowsBetween(_UNB, -1)), F.lit(0.0)))
              .drop("_bt"))
-    return (_null_safe_join(local, carry, [*keys, "_b"])
-            .withColumn(out, F.col("_carry") + F.col("_local")).drop("_b", "_local", "_carry"))
+    out_df = _null_safe_join(local, carry, [*keys, "_b"]).withColumn(out, F.col("_carry") + F.col("_local"))
+    if prev_out:
+        prev = (F.when(F.col("_prev_local").isNotNull(), F.col("_carry") + F.col("_prev_local"))
+                .when(F.col("_seen") > 0, F.col("_carry")))
+        out_df = out_df.withColumn(prev_out, prev)
+    return out_df.drop("_b", "_local", "_prev_local", "_carry", "_seen")
 
 
 def row_index(df: DataFrame, keys: list[str], order: list[str] | str, out: str = "row_index",
@@ -111,11 +124,19 @@ def average_every_n(df: DataFrame, keys: list[str], order: str, value: str, n: i
                     (F.col("_s") / F.lit(n)).alias("avg")))
 
 
-def changelog(df: DataFrame, keys: list[str], order: str, total: str, value_out: str) -> DataFrame:
+def changelog(df: DataFrame, keys: list[str], order: str, total: str, value_out: str,
+              prev_total: str | None = None) -> DataFrame:
     """Retract/add rows from running totals: a key's first row adds; a changed total
-    retracts the previous total (step 0) and adds the new one (step 1)."""
-    prev = with_previous(df, keys, [order], [total], prefix="_p_")
-    p = F.col("_p_" + total)
+    retracts the previous total (step 0) and adds the new one (step 1).
+
+    ``prev_total`` names a column already holding the previous row's total
+    (from ``running_total(prev_out=...)``); otherwise it is looked up.
+    """
+    if prev_total:
+        prev, p = df, F.col(prev_total)
+    else:
+        prev = with_previous(df, keys, [order], [total], prefix="_p_")
+        p = F.col("_p_" + total)
     first = p.isNull()
     changed = p.isNotNull() & (p != F.col(total))
     rows = F.when(first, F.array(F.struct(F.lit(1).alias("step"), F.lit(True).alias("is_add"),

@@ -132,8 +132,8 @@ FROM tr"""
 def traffic_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retract-and-add changelog of per-domain totals as lines arrive."""
     rows = traffic(spark, base_dir).select("line_no", "domain", "traffic")
-    totals = running_total(rows, ["domain"], "line_no", "traffic", "total")
-    return changelog(totals, ["domain"], "line_no", "total", "traffic")
+    totals = running_total(rows, ["domain"], "line_no", "traffic", "total", prev_out="prev_total")
+    return changelog(totals, ["domain"], "line_no", "total", "traffic", prev_total="prev_total")
 
 
 TRAFFIC_CHANGELOG_SQL = f"""

@@ -270,3 +270,16 @@ def test_co_flat_map_separator_per_input(spark):
     digits = spark.createDataFrame([("1 2 3 ",), ("4 5 6",)], "value string")
     out = union_all(tokenize(letters, "value", " ", out="token"), tokenize(digits, "value", ",", out="token"))
     assert sorted(r.token for r in out.collect()) == ["1 2 3 ", "4 5 6", "a", "b", "c", "d", "e", "f"]
+
+
+@pytest.mark.parametrize("width", [1, 2, 65536])
+def test_changelog_with_fused_previous(spark, width):
+    df = spark.createDataFrame(TRAFFIC + [(6, "x", 0.0), (7, "b", 0.1), (8, "b", 0.2)],
+                               "line_no long, domain string, traffic double")
+    rt = running_total(df, ["domain"], "line_no", "traffic", "total", width=width, prev_out="prev")
+    by_line = {r.line_no: (r.total, r.prev) for r in rt.collect()}
+    assert by_line[1] == (2000.0, None) and by_line[4] == (6000.0, 2000.0) and by_line[6] == (6000.0, 6000.0)
+    fused = changelog(rt, ["domain"], "line_no", "total", "traffic", prev_total="prev")
+    plain = changelog(running_total(df, ["domain"], "line_no", "traffic", "total", width=width),
+                      ["domain"], "line_no", "total", "traffic")
+    assert sorted(tuple(r) for r in fused.collect()) == sorted(tuple(r) for r in plain.collect())
