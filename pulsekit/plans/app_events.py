@@ -487,3 +487,10 @@ g AS (SELECT device, time, CASE WHEN time - lag(time) OVER (PARTITION BY device
                                THEN 0 ELSE 1 END AS brk FROM ev WHERE device IS NOT NULL),
 s AS (SELECT device, time, sum(brk) OVER (PARTITION BY device ORDER BY time ROWS UNBOUNDED PRECEDING) AS sid FROM g)
 SELECT device, min(time) AS session_start, max(time) AS session_end, count(*) AS events FROM s GROUP BY device, sid"""
+
+
+TOP_PRODUCTS_TO_DOCUMENTS_SQL = f"""
+WITH top AS ({WINDOW_TOP_PRODUCTS_SQL})
+SELECT 'top_products' AS "index", event || '|' || category || '|' || CAST(window_start AS VARCHAR) AS doc_id,
+       CAST(to_json(list(struct_pack(product := product, count := count) ORDER BY rank)) AS VARCHAR) AS data
+FROM top GROUP BY window_start, event, category"""

@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsekit.operators.partitions import RangeLookupClient, map_partitions
+from pulsekit.plans.app_events import IP_REGION_ENRICH_SQL
 from pulsekit.plans.common import events
 from pulsekit.plans.outputs import write_side_output
 from pulsekit.sources.tables import read_table
@@ -27,3 +28,7 @@ def partition_resource_map(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return map_partitions(events(spark, base_dir).select("id", "ip"), lambda: RangeLookupClient(ranges_path),
                           locate, "id string, ip string, province string, city string")
+
+
+# The same answer as the IP enrichment job, restricted to its columns.
+PARTITION_RESOURCE_MAP_SQL = f"SELECT id, ip, province, city FROM ({IP_REGION_ENRICH_SQL})"
