@@ -198,3 +198,17 @@ def traffic_reject_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 TRAFFIC_REJECT_LINES_SQL = f"""
 WITH {PARSED_TRAFFIC_CTE} SELECT line_no, line FROM traffic_lines WHERE line_no NOT IN (SELECT line_no FROM tr)"""
+
+
+# Java-style double text: plain below 1e7, otherwise d.dddE<exp> from the shortest digits.
+TRAFFIC_HASH_EXPORT_SQL = f"""
+WITH {PARSED_TRAFFIC_CTE},
+t AS (SELECT domain, round(sum(traffic), 3) AS v FROM tr GROUP BY domain),
+s AS (SELECT domain, v, CAST(v AS VARCHAR) AS r, ltrim(CAST(v AS VARCHAR), '-') AS a FROM t)
+SELECT 'pk-traffic' AS hash, domain AS field,
+       CASE WHEN abs(v) >= 1e7 THEN
+              (CASE WHEN v < 0 THEN '-' ELSE '' END) || substr(replace(a, '.', ''), 1, 1) || '.' ||
+              coalesce(nullif(rtrim(substr(replace(a, '.', ''), 2), '0'), ''), '0') || 'E' ||
+              CAST(length(split_part(a, '.', 1)) - 1 AS VARCHAR)
+            ELSE r END AS value
+FROM s"""
