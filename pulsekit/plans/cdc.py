@@ -121,3 +121,14 @@ def binlog_insert_json(spark: SparkSession, base_dir: str, database: str = "pkdb
     rows = read_table(spark, base_dir, "binlog_rows")
     return (rows.where((F.col("db_name") == database) & (F.col("event_type") == "INSERT"))
             .select("log_pos", "row_index", "table_name", binlog_row_json(F.col("after_columns")).alias("json")))
+
+
+BINLOG_INSERT_JSON_SQL = """
+SELECT log_pos, row_index, table_name,
+       '{' || array_to_string(list_transform(after_columns, lambda c:
+           CAST(to_json(lower(split_part(c.name, '_', 1)) || array_to_string(list_transform(
+               string_split(c.name, '_')[2:], lambda p: upper(substr(p, 1, 1)) || lower(substr(p, 2))), ''))
+               AS VARCHAR)
+           || ':' || CAST(to_json(CASE WHEN c.is_null THEN '' ELSE coalesce(c.value, '') END) AS VARCHAR)), ',')
+       || '}' AS json
+FROM binlog_rows WHERE db_name = 'pkdb' AND event_type = 'INSERT'"""
