@@ -315,10 +315,12 @@ LATE_WINDOW_MS = 5000
 STREAM_DISORDER_MS = 20_000
 
 
-def events_with_max_before(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parsed events with ``max_before``: the largest time among rows strictly earlier in
-    arrival order (msg_time, topic, partition, offset); null for the first row."""
-    ev = events(spark, base_dir, keep=ARRIVAL)
+def events_with_max_before(spark: SparkSession, base_dir: str,
+                           columns: tuple[str, ...] = ("id", "event", "category", "product", "time")) -> DataFrame:
+    """Parsed events (``columns`` and the arrival key) with ``max_before``: the largest time
+    among rows strictly earlier in arrival order (msg_time, topic, partition, offset); null
+    for the first row."""
+    ev = events(spark, base_dir, keep=ARRIVAL).select(*columns, *ARRIVAL)
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = order_cuts(read_table(spark, base_dir, "app_messages"), "msg_time", slices)
     return max_before(ev, ARRIVAL, "time", "max_before", slices, ["topic", "partition", "offset"], cuts)
@@ -326,7 +328,7 @@ def events_with_max_before(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_event_split_tagged(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every event with ``late``: its 5-second window ended at or before the largest time of earlier arrivals."""
-    ev = events(spark, base_dir, keep=ARRIVAL)
+    ev = events(spark, base_dir, keep=ARRIVAL).select("id", "event", "time", *ARRIVAL)
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = order_cuts(read_table(spark, base_dir, "app_messages"), "msg_time", slices)
     tagged = split_late(ev, "time", LATE_WINDOW_MS, ARRIVAL, record_key=["topic", "partition", "offset"], cuts=cuts)

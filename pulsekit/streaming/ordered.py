@@ -50,7 +50,7 @@ def start_late_split(messages: DataFrame, root: str, checkpoint: str, size_ms: i
         spark = batch.sparkSession
         prev = _latest_before(spark, f"{root}/maxtime", batch_id)
         max0 = prev.first()["max_time"] if prev is not None else None
-        ev = parse_app_events(batch, keep=ARRIVAL)
+        ev = parse_app_events(batch, keep=ARRIVAL).select("id", "event", "time", *ARRIVAL)
         ev = max_before(ev, ARRIVAL, "time", "_mb", record_key=["topic", "partition", "offset"])
         bound = F.greatest(F.col("_mb"), F.lit(max0).cast("bigint")) if max0 is not None else F.col("_mb")
         end = window_start("time", size_ms) + F.lit(size_ms)

@@ -55,7 +55,7 @@ def start_top_products(messages: DataFrame, root: str, checkpoint: str, size_ms:
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         counts0, max0 = _prev_state(spark, root, batch_id)
-        ev = parse_app_events(batch, keep=ARRIVAL)
+        ev = parse_app_events(batch, keep=ARRIVAL).select(*GROUP, "product", "time", *ARRIVAL)
         ev = max_before(ev, ARRIVAL, "time", "_mb", record_key=["topic", "partition", "offset"])
         bound = F.greatest(F.col("_mb"), F.lit(max0).cast("bigint")) if max0 is not None else F.col("_mb")
         rows = ev.where(~F.col("event").eqNullSafe(F.lit("startup"))
