@@ -55,8 +55,8 @@ def start_top_products(messages: DataFrame, root: str, checkpoint: str, size_ms:
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         counts0, max0 = _prev_state(spark, root, batch_id)
-        ev = parse_app_events(batch, keep=ARRIVAL).select(*GROUP, "product", "time", *ARRIVAL)
-        ev = max_before(ev, ARRIVAL, "time", "_mb", record_key=["topic", "partition", "offset"])
+        parsed = parse_app_events(batch, keep=ARRIVAL).select(*GROUP, "product", "time", *ARRIVAL).cache()
+        ev = max_before(parsed, ARRIVAL, "time", "_mb", record_key=["topic", "partition", "offset"])
         bound = F.greatest(F.col("_mb"), F.lit(max0).cast("bigint")) if max0 is not None else F.col("_mb")
         rows = ev.where(~F.col("event").eqNullSafe(F.lit("startup"))
                         & F.col("category").isNotNull() & F.col("product").isNotNull())
@@ -66,7 +66,7 @@ def start_top_products(messages: DataFrame, root: str, checkpoint: str, size_ms:
         merged = fresh if counts0 is None else (
             counts0.unionByName(fresh).groupBy("window_start", "window_end", *GROUP, "product")
             .agg(F.sum("count").alias("count")))
-        batch_max = ev.agg(F.max("time")).first()[0]
+        batch_max = parsed.agg(F.max("time")).first()[0]
         new_max = max(v for v in (max0, batch_max) if v is not None) if (max0 is not None or batch_max is not None) else None
         closed = F.lit(False) if new_max is None else F.col("window_end") <= F.lit(new_max - disorder_ms)
         merged = merged.cache()
@@ -75,6 +75,7 @@ def start_top_products(messages: DataFrame, root: str, checkpoint: str, size_ms:
         spark.createDataFrame([(new_max,)], "max_time bigint").write.mode("overwrite").parquet(
             version_path(f"{root}/maxtime", batch_id + 1))
         merged.unpersist()
+        parsed.unpersist()
 
     writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
