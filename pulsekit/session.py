@@ -112,3 +112,22 @@ def ship_package() -> None:
         cloudpickle.register_pickle_by_value(pkg)
     except ValueError:  # already registered
         pass
+
+
+def scale_conf(input_bytes: int, executor_cores: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Settings for a job reading ``input_bytes`` on ``executor_cores`` cores in total.
+
+    Scan splits and shuffle partitions are sized to about ``target_partition_bytes``
+    each (so a task's working set fits comfortably in executor memory), never
+    fewer than three waves of tasks; adaptive execution then coalesces small
+    shuffle partitions and splits skewed ones at runtime.
+    """
+    partitions = max(3 * executor_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }

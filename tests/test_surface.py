@@ -72,3 +72,11 @@ def test_json_fields(spark):
     df = spark.createDataFrame([('{"a":"x","b":2,"c":{"d":1}}',), ("oops",)], "v string")
     got = [tuple(r) for r in json_fields(df, "v", "a", "b", "c").collect()]
     assert got == [('{"a":"x","b":2,"c":{"d":1}}', "x", "2", '{"d":1}'), ("oops", None, None, None)]
+
+
+def test_scale_conf():
+    from pulsekit.session import scale_conf
+    big = scale_conf(100 << 40, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    small = scale_conf(10 << 20, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
