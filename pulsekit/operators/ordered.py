@@ -37,6 +37,24 @@ def _bucketed(df: DataFrame, order: str, width: int) -> DataFrame:
     return df.withColumn("_b", F.floor(F.col(order) / F.lit(width)))
 
 
+HOT_KEY_LIMIT = 100_000
+
+
+def hot_key_widths(df: DataFrame, keys: list[str], hot_rows: int, hot_width: int,
+                   limit: int = HOT_KEY_LIMIT) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows, each with ``_w`` = ``hot_width``.
+
+    Counted with a partial aggregate; the result holds at most rows / hot_rows
+    keys and is checked against ``limit`` before it is broadcast.
+    """
+    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
+           .select(*keys, F.lit(hot_width).alias("_w")))
+    n = hot.count()
+    if n > limit:
+        raise ValueError(f"{n} hot keys above {hot_rows} rows; raise hot_rows")
+    return F.broadcast(hot)
+
+
 def running_total(df: DataFrame, keys: list[str], order: str, value: str, out: str = "total",
                   width: int = DEFAULT_WIDTH, prev_out: str | None = None) -> DataFrame:
     """Sum of ``value`` over the key's rows with ``order`` up to and including this row.
@@ -80,10 +98,19 @@ def row_index(df: DataFrame, keys: list[str], order: list[str] | str, out: str =
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
-                  prefix: str = "prev_", width: int = DEFAULT_WIDTH) -> DataFrame:
+                  prefix: str = "prev_", width: int = DEFAULT_WIDTH, hot: DataFrame | None = None) -> DataFrame:
     """Adds ``prefix + c`` holding ``c`` of the previous row of the same key by ``order``
-    (null on the key's first row)."""
-    b = _bucketed(df, order[0], width)
+    (null on the key's first row).
+
+    ``hot`` (from ``hot_key_widths``) gives busy keys a finer bucket width; a
+    key's width is fixed, so its buckets still follow ``order``.
+    """
+    if hot is None:
+        b = _bucketed(df, order[0], width)
+    else:
+        b = (_null_safe_join(df, hot, keys)
+             .withColumn("_b", F.floor(F.col(order[0]) / F.coalesce(F.col("_w"), F.lit(width))))
+             .drop("_w"))
     wl = Window.partitionBy(*keys, "_b").orderBy(*order)
     local = b
     for c in cols:

@@ -5,21 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsekit.operators.ordered import DEFAULT_WIDTH, with_previous
+from pulsekit.operators.ordered import DEFAULT_WIDTH, hot_key_widths, with_previous
 
 
 def match_pairs(df: DataFrame, keys: list[str], order: list[str], step: str, within: int,
-                carry: list[str], width: int = DEFAULT_WIDTH) -> DataFrame:
+                carry: list[str], width: int = DEFAULT_WIDTH, hot_rows: int | None = None,
+                hot_width: int | None = None) -> DataFrame:
     """Adjacent row pairs per key (by ``order``) where both rows satisfy ``step`` and the
     second's ``order[0]`` minus the first's is below ``within``.
 
     ``step`` is a SQL boolean expression over the row; a row failing it between
     two matching rows breaks adjacency.  Matches overlap.  Columns ``prev_<c>``
-    hold the first row's values of ``order`` and ``carry``.
+    hold the first row's values of ``order`` and ``carry``.  With ``hot_rows``,
+    keys holding more rows than that are scanned in buckets of ``hot_width``.
     """
     marked = df.withColumn("_ok", F.coalesce(F.expr(step), F.lit(False)))
     cols = list(dict.fromkeys([*order, *carry, "_ok"]))
-    pairs = with_previous(marked, keys, order, cols, prefix="prev_", width=width)
+    hot = None
+    if hot_rows is not None:
+        hot = hot_key_widths(marked, keys, hot_rows, hot_width or max(1, width // 60))
+    pairs = with_previous(marked, keys, order, cols, prefix="prev_", width=width, hot=hot)
     t = order[0]
     hit: Column = (F.col("_ok") & F.coalesce(F.col("prev__ok"), F.lit(False))
                    & ((F.col(t) - F.col("prev_" + t)) < F.lit(within)))

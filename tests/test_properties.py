@@ -93,3 +93,21 @@ def test_results_do_not_depend_on_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert a == b
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["u", "u", "u", "v", None]), st.sampled_from(["failure", "success"]),
+                               st.integers(0, 40)), min_size=1, max_size=40))
+def test_match_pairs_hot_keys_brute_force(spark, rows):
+    from pulsekit.operators.sequence import match_pairs
+    data = [(u, r, t, i) for i, (u, r, t) in enumerate(rows)]
+    df = spark.createDataFrame(data, "user_id string, result string, time long, seq long")
+    got = sorted((r.prev_seq, r.seq) for r in match_pairs(df, ["user_id"], ["time", "seq"], "result = 'failure'", 3,
+                                                          carry=[], width=3600, hot_rows=3, hot_width=2).collect())
+    want = []
+    for u in {d[0] for d in data}:
+        mine = sorted((d for d in data if d[0] == u), key=lambda d: (d[2], d[3]))
+        for a, b in zip(mine, mine[1:]):
+            if a[1] == "failure" and b[1] == "failure" and b[2] - a[2] < 3:
+                want.append((a[3], b[3]))
+    assert got == sorted(want)
