@@ -80,3 +80,13 @@ def test_scale_conf():
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     small = scale_conf(10 << 20, 8)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
+
+
+def test_cli_lists_and_runs(spark, capsys, tmp_path):
+    from pulsekit.__main__ import jobs, main
+    assert {"window_top_products", "traffic_changelog", "cdc_current_state"} <= set(jobs())
+    main(["--list"])
+    assert "window_top_products:" in capsys.readouterr().out
+    out = str(tmp_path / "counts")
+    main(["startup_counts_by_os", data_dir("sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() > 0
