@@ -50,7 +50,7 @@ def may_match(words: Column, vocabulary: list[str], least: float) -> Column:
     """
     known = F.size(F.filter(words, lambda w: F.array_contains(F.lit(vocabulary), w)))
     share = least * least
-    return let(known, lambda k: (F.size(words) - k) * share <= (1 - share) * k * k)
+    return let(known, lambda k: (k > 0) & ((F.size(words) - k) * share <= (1 - share) * k * k))
 
 
 def _table(values: dict[str, float]) -> Column:
