@@ -24,13 +24,15 @@ LOWER = r"[\p{Ll}\x20\x09-\x0D]+"
 CLASSES = {"upper": r"[^\p{Lu}]+", "digit": r"[^\p{Nd}]+", "stop": r"[^.,;:!?'\"()-]+", "symbol": r"[^#*$%&|<>@^~=+_/\\{}\[\]]+"}
 
 
+def _with_later(hashes: Column, step: int) -> Column:
+    """Each hash combined with the one ``step`` places later."""
+    both = lambda h: let(F.greatest(F.size(h) - step, F.lit(0)), lambda n: F.zip_with(F.slice(h, 1, n), F.slice(h, step + 1, n), lambda a, b: F.xxhash64(a, b)))
+    return let(hashes, both)
+
+
 def window_hashes(ws: Column) -> Column:
-    """Hashes of all windows of 8 words: pairs of words, then of pairs, then of fours."""
-    hashes = F.transform(ws, lambda w: F.xxhash64(w))
-    for step in (1, 2, 4):
-        hashes = let(hashes, lambda h, step=step: let(F.greatest(F.size(h) - step, F.lit(0)), lambda n: F.zip_with(
-            F.slice(h, 1, n), F.slice(h, step + 1, n), lambda a, b: F.xxhash64(a, b))))
-    return hashes
+    """Hashes of all windows of 8 words: of pairs of words, then of pairs of pairs, then of pairs of fours."""
+    return _with_later(_with_later(_with_later(F.transform(ws, lambda w: F.xxhash64(w)), 1), 2), 4)
 
 
 def repeated_words(hashes: Column) -> Column:
