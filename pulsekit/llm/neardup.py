@@ -147,7 +147,7 @@ def confirm(spark: SparkSession, docs: DataFrame, crowds: DataFrame, size: int,
         reach = np.concatenate([linked(ids[a:b], sets[a:b], percent) for a, b in zip(borders[:-1], borders[1:])])
         return pa.table({"a": ids, "b": reach})
 
-    texts = docs.select("doc_id", "text").join(cells, "doc_id")
+    texts = docs.select("doc_id", "text").join(cells.hint("merge"), "doc_id")  # cells grow with the corpus: never broadcast them
     return texts.groupBy("place", "large", "i", "j").applyInArrow(compare, "a long, b long")
 
 
