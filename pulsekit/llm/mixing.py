@@ -71,14 +71,15 @@ def take_mixed(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
     Rows repeating a doc_id are told apart by nothing but their order, so doc_id has to be
     unique here; the columns of ``docs`` stay.
     """
-    taken = mix_sources(spark, docs, **options).where("taken > 0").select(F.col("doc_id").alias("mixed_id"), "size", "taken")
-    rows = docs.join(taken, F.col("doc_id") == F.col("mixed_id"))
-    copies = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))
-    rows = rows.withColumn("copy", F.explode(copies))
-    left = (F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
+    name = "mixed" + "_" * max(map(len, docs.columns), default=0)  # no column of docs is called so
+    taken = mix_sources(spark, docs, **options).where("taken > 0").select(F.struct("doc_id", "size", "taken").alias(name))
+    size, words_taken = F.col(name)["size"], F.col(name)["taken"]
+    rows = docs.join(taken, F.col("doc_id") == F.col(name)["doc_id"])
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(words_taken / size)))
+    rows = rows.withColumn(name + "copy", copies)
+    left = (words_taken - (F.col(name + "copy") - 1) * size).cast("int")
     cut = F.array_join(F.slice(F.split(F.regexp_replace("text", "^" + SPACE, ""), SPACE), 1, left), " ")
-    text = F.when(left >= F.col("size"), F.col("text")).otherwise(cut)
-    return rows.withColumn("text", text).select(*docs.columns)
+    return rows.withColumn("text", F.when(left >= size, F.col("text")).otherwise(cut)).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
