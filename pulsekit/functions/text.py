@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Characters from U+0000 to U+0020 inclusive: what a classic string trim removes
 # (tabs and other control characters too, but not U+00A0).
-_CTRL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CTRL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def java_split(col: Column | str, sep: str) -> Column:
@@ -20,7 +20,7 @@ def java_split(col: Column | str, sep: str) -> Column:
     """
     col = F.col(col) if isinstance(col, str) else col
     esc = re.escape(sep)
-    stripped = F.regexp_replace(col, f"(?:{esc})+$", "")
+    stripped = F.regexp_replace(col, f"(?:{esc})+\\z", "")
     return (F.when(col.isNull(), F.lit(None))
             .when((F.length(col) > 0) & (F.length(stripped) == 0), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, esc, -1)))

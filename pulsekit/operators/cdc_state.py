@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pulsekit.sinks.keyed import read_keyed, versions
 
 
-def merge_state_version(spark: SparkSession, batch_state: DataFrame, path: str, key: str,
-                        buckets: int = 8, version: int | None = None) -> DataFrame:
+def merge_state_version(spark: SparkSession, batch_state: DataFrame, path: str, key: str, version: int | None = None) -> DataFrame:
     """Merge a batch's deciding changes into the stored state and publish a new version.
 
     ``batch_state`` has one row per key with ``seq`` and ``deleted``.  A key
@@ -33,5 +32,5 @@ def merge_state_version(spark: SparkSession, batch_state: DataFrame, path: str,
         vs = versions(spark, path)
         version = vs[-1] + 1 if vs else 1
     target = f"{path.rstrip('/')}/v{version:08d}"
-    merged.repartition(buckets, key).write.mode("overwrite").parquet(target)
+    merged.repartition(key).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

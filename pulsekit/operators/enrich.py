@@ -1,11 +1,11 @@
-"""Lookups against dimension tables: IPv4 ranges and keyed side tables.
+"""Lookups against IPv4 range tables.
 
 The range join turns ``ip_from <= n <= ip_to`` into an equi-join on the /16
 prefix of the address: each range is expanded to the prefixes it covers, each
 event carries its own prefix, and the ``between`` test runs after the hash
-match.  The range side is broadcast only when its expanded row count is under
-a checked limit; otherwise both sides shuffle on the prefix and adaptive
-execution splits a hot prefix.  Rows without a valid address get a negative,
+match.  Spark broadcasts the range side when its size in bytes allows it;
+otherwise both sides shuffle on the prefix and adaptive execution splits a hot
+prefix.  Rows without a valid address get a negative,
 never-matching prefix spread over 1024 values so they do not pile up in one
 shuffle partition.
 """
@@ -18,16 +18,6 @@ from pyspark.sql import functions as F
 from pulsekit.functions.net import ipv4_to_number
 
 PREFIX_BITS = 16
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count is one small job over the side table, never over the fact table.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def expand_ranges(ranges: DataFrame, cols: list[str]) -> DataFrame:
@@ -39,14 +29,13 @@ def expand_ranges(ranges: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def lookup_ip(df: DataFrame, ranges: DataFrame, ip_col: str, cols: list[str],
-              prefix: str = "_r_", broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+              prefix: str = "_r_") -> DataFrame:
     """Left-join the range holding ``ip_col``; adds ``prefix + c`` for each of ``cols``
     and ``prefix + 'found'`` (boolean)."""
     step = 1 << PREFIX_BITS
     side = expand_ranges(ranges, cols).select(
         F.col("_prefix").alias("_k"), F.col("ip_from").alias("_lo"), F.col("ip_to").alias("_hi"),
         *[F.col(c).alias(prefix + c) for c in cols], F.lit(True).alias(prefix + "found"))
-    side = checked_broadcast(side, broadcast_limit)
     num = ipv4_to_number(F.col(ip_col))
     left = (df.withColumn("_n", num)
             .withColumn("_k", F.coalesce(F.floor(F.col("_n") / step),
@@ -74,9 +63,3 @@ def ip_label(df: DataFrame, ranges: DataFrame, ip_col: str = "ip", label_col: st
     label = F.concat_ws("-", F.col("_r_province"), F.coalesce(F.col("_r_city"), F.lit("")))
     return (out.withColumn(label_col, F.when(F.col("_r_found"), label))
             .drop("_r_province", "_r_city", "_r_found"))
-
-
-def with_side_table(df: DataFrame, side: DataFrame, on: list[str], how: str = "left",
-                    broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Keyed lookup into a side table, broadcast when it is provably small."""
-    return df.join(checked_broadcast(side, broadcast_limit), on, how)

@@ -37,22 +37,10 @@ def _bucketed(df: DataFrame, order: str, width: int) -> DataFrame:
     return df.withColumn("_b", F.floor(F.col(order) / F.lit(width)))
 
 
-HOT_KEY_LIMIT = 100_000
-
-
-def hot_key_widths(df: DataFrame, keys: list[str], hot_rows: int, hot_width: int,
-                   limit: int = HOT_KEY_LIMIT) -> DataFrame:
-    """Keys with more than ``hot_rows`` rows, each with ``_w`` = ``hot_width``.
-
-    Counted with a partial aggregate; the result holds at most rows / hot_rows
-    keys and is checked against ``limit`` before it is broadcast.
-    """
-    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
-           .select(*keys, F.lit(hot_width).alias("_w")))
-    n = hot.count()
-    if n > limit:
-        raise ValueError(f"{n} hot keys above {hot_rows} rows; raise hot_rows")
-    return F.broadcast(hot)
+def hot_key_widths(df: DataFrame, keys: list[str], hot_rows: int, hot_width: int) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows, each with ``_w`` = ``hot_width``; Spark picks the join by their size."""
+    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
+            .select(*keys, F.lit(hot_width).alias("_w")))
 
 
 def running_total(df: DataFrame, keys: list[str], order: str, value: str, out: str = "total",

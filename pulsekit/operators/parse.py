@@ -53,14 +53,17 @@ def _once(df: DataFrame, expr: Column, name: str) -> DataFrame:
 
 
 def _parsed(messages: DataFrame, value_col: str) -> DataFrame:
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    return _once(messages, F.from_json(F.col(value_col).cast("string"), RAW_EVENT_SCHEMA, opts), "_j")
+    # Read as the only element of a list: text after the object, or a second one, then shows.
+    opts = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.concat(F.lit("["), F.col(value_col).cast("string"), F.lit("]"))
+    objects = _once(messages, F.from_json(listed, f"array<struct<{RAW_EVENT_SCHEMA.replace(' string', ': string')}>>", opts), "_l")
+    return objects.withColumn("_j", F.when(F.size("_l") == 1, F.get("_l", F.lit(0)))).drop("_l")
 
 
 def _is_object(value_col: str) -> Column:
     j = F.col("_j")
     return (j.isNotNull() & j[CORRUPT].isNull()
-            & F.ltrim(F.col(value_col).cast("string")).startswith("{"))
+            & F.col(value_col).cast("string").rlike(r"^[ \t\r\n]*\{"))
 
 
 def parse_app_events(messages: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -112,8 +115,8 @@ def quarantine_app_events(messages: DataFrame, value_col: str = "value") -> Data
 
 
 # A traffic line: time,domain,traffic with optional spaces around fields.
-_INT = r"^-?[0-9]+$"
-_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+_INT = r"^-?[0-9]+\z"
+_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _traffic_fields(lines: DataFrame, line_col: str) -> DataFrame:
@@ -137,8 +140,8 @@ def parse_traffic_lines(lines: DataFrame, line_col: str = "line", keep: list[str
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
     f = F.col("_f")
     return (_traffic_fields(lines, line_col).where(_traffic_valid())
-            .select(*keep, F.get(f, 0).cast("bigint").alias("time"), F.get(f, 1).alias("domain"),
-                    F.get(f, 2).cast("double").alias("traffic")))
+            .select(*keep, F.get(f, 0).try_cast("bigint").alias("time"), F.get(f, 1).alias("domain"),
+                    F.get(f, 2).try_cast("double").alias("traffic")))
 
 
 def reject_traffic_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -53,7 +53,7 @@ class RangeLookupClient:
 
     def locate(self, ips: pd.Series, default: str = "-") -> tuple[pd.Series, pd.Series]:
         np = self._np
-        parts = ips.astype("string").str.extract(r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$")
+        parts = ips.astype("string").str.extract(r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\Z")
         nums = parts.apply(pd.to_numeric, errors="coerce")
         ok = (nums.notna().all(axis=1) & (nums <= 255).all(axis=1)).to_numpy()
         n = (nums[0] * 16777216 + nums[1] * 65536 + nums[2] * 256 + nums[3]).fillna(-1).to_numpy("float64")

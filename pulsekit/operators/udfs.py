@@ -20,7 +20,7 @@ RANGE_LIMIT = 5_000_000
 
 
 def _ipv4_numbers(ips: pd.Series) -> np.ndarray:
-    parts = ips.str.extract(r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$")
+    parts = ips.str.extract(r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\Z")
     nums = parts.apply(pd.to_numeric, errors="coerce")
     ok = nums.notna().all(axis=1) & (nums <= 255).all(axis=1)
     value = nums[0] * 16777216 + nums[1] * 65536 + nums[2] * 256 + nums[3]

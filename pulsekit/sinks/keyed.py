@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{8})$")
 
@@ -45,8 +46,15 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(f"{path.rstrip('/')}/v{vs[-1]:08d}")
 
 
+def _without_keys(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``table`` whose key is not in ``rows``; null keys match null keys."""
+    gone = rows.select(*[F.col(k).alias(f"_gone_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_gone_{k}")) for k in keys]
+    return table.join(gone, same, "left_anti")
+
+
 def upsert_keyed(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
-                 deletes: DataFrame | None = None, buckets: int = 8) -> DataFrame:
+                 deletes: DataFrame | None = None) -> DataFrame:
     """Merge ``df`` into the keyed table at ``path``; returns the new version as read back.
 
     Rows of ``df`` must be unique per key.  ``deletes`` (key columns only)
@@ -55,13 +63,13 @@ def upsert_keyed(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
     current = read_keyed(spark, path)
     merged = df
     if current is not None:
-        kept = current.join(df.select(*keys), keys, "left_anti")
+        kept = _without_keys(current, df, keys)
         if deletes is not None:
-            kept = kept.join(deletes.select(*keys), keys, "left_anti")
+            kept = _without_keys(kept, deletes, keys)
         merged = kept.select(*df.columns).unionByName(df)
     vs = versions(spark, path)
     target = f"{path.rstrip('/')}/v{(vs[-1] + 1 if vs else 1):08d}"
-    merged.repartition(buckets, *keys).write.mode("overwrite").parquet(target)
+    merged.repartition(*keys).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -82,9 +90,15 @@ def write_with_client(df: DataFrame, client_factory, send) -> None:
     df.foreachPartition(run)
 
 
-def write_hash(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """HSET every (hash, field, value) into the hash store at ``path``; last write wins."""
-    latest = rows.select("hash", "field", "value").dropDuplicates(["hash", "field"])
+def write_hash(spark: SparkSession, rows: DataFrame, path: str, order: str | None = None) -> DataFrame:
+    """HSET every (hash, field, value) into the hash store at ``path``; last write wins.
+
+    Where ``rows`` may hold a field more than once, ``order`` names the column by which the last one counts.
+    """
+    if order is None:
+        latest = rows.select("hash", "field", "value").dropDuplicates(["hash", "field"])
+    else:
+        latest = rows.groupBy("hash", "field").agg(F.max_by("value", order).alias("value"))
     return upsert_keyed(spark, latest, path, ["hash", "field"])
 
 

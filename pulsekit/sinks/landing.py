@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsekit.sinks.keyed import _fs
 
@@ -16,7 +17,9 @@ def land_once(spark: SparkSession, rows: DataFrame, path: str, id_col: str, part
     fs, p, _ = _fs(spark, path)
     new = rows
     if fs.exists(p):
-        existing = spark.read.schema(rows.schema).parquet(path).select(partition_col, id_col)
+        touched = [r[0] for r in rows.select(partition_col).distinct().collect()]  # a batch's few partitions
+        existing = (spark.read.schema(rows.schema).parquet(path).where(F.col(partition_col).isin(touched))
+                    .select(partition_col, id_col))
         new = rows.join(existing, [partition_col, id_col], "left_anti")
     new.write.mode("append").partitionBy(partition_col).parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line (``value``)."""
-    return spark.read.text(path)
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def read_lines_recursive(spark: SparkSession, root: str) -> DataFrame:
@@ -18,11 +18,12 @@ def read_lines_recursive(spark: SparkSession, root: str) -> DataFrame:
 
     Columns: path, line.
     """
-    df = spark.read.option("recursiveFileLookup", True).text(root)
-    file_path = F.col("_metadata.file_path")
+    df = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(root)
+    # The scan reports percent-encoded URIs, in which a plus sign stands for itself.
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     # The scan reports absolute URIs; strip everything up to the root folder's name.
     root_name = root.rstrip("/").split("/")[-1]
-    rel = F.regexp_extract(file_path, f"/{re.escape(root_name)}/(.*)$", 1)
+    rel = F.regexp_extract(file_path, f"(?s)/{re.escape(root_name)}/(.*)", 1)
     return df.select(rel.alias("path"), F.col("value").alias("line"))
 
 

@@ -17,12 +17,11 @@ def previous(spark: SparkSession, table: str, version: int) -> DataFrame | None:
     return spark.read.parquet(version_path(table, vs[-1])) if vs else None
 
 
-def publish_counts(spark: SparkSession, changed: DataFrame, table: str, keys: list[str], batch_id: int,
-                   buckets: int = 8) -> None:
+def publish_counts(spark: SparkSession, changed: DataFrame, table: str, keys: list[str], batch_id: int) -> None:
     """Replace the rows of ``changed``'s keys in the version before ``batch_id + 1`` and publish it."""
     prev = previous(spark, table, batch_id + 1)
     merged = changed
     if prev is not None:
         kept = prev.join(changed.select(*keys), [prev[k].eqNullSafe(changed[k]) for k in keys], "left_anti")
         merged = kept.select(*changed.columns).unionByName(changed)
-    merged.repartition(buckets, *keys).write.mode("overwrite").parquet(version_path(table, batch_id + 1))
+    merged.repartition(*keys).write.mode("overwrite").parquet(version_path(table, batch_id + 1))

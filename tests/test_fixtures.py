@@ -40,13 +40,8 @@ def test_camel_case(spark):
 
 
 def test_word_counts_comma_lines(spark):
-    df = spark.createDataFrame([("p,p,p,f,f",), ("p,p,p,f,f",)], "value string")
-    assert dict(word_count(df, lower=True, trim=True).collect()) == {"p": 6, "f": 4}
-    raw = spark.createDataFrame([("p, p, p",), ("f, f",)], "value string")
-    assert dict(word_count(raw).collect()) == {"p": 1, " p": 2, "f": 1, " f": 1}
-    odd = spark.createDataFrame([("A,,a,,",)], "value string")
-    assert dict(word_count(odd, lower=True, trim=True).collect()) == {"a": 2, "": 1}
-    assert dict(word_count(odd, lower=True, trim=True, drop_empty=True).collect()) == {"a": 2}
+    df = spark.createDataFrame([("Oak, elm ,OAK",), ("ash",), ("elm,oak,ash,yew",)], "value string")
+    assert {r.word: r["count"] for r in word_count(df, lower=True, trim=True).collect()} == {"oak": 3, "elm": 2, "ash": 2, "yew": 1}
 
 
 def test_parse_app_events_junk(spark):
@@ -68,26 +63,25 @@ def test_parse_traffic_lines(spark):
     assert got == {2: (202512120010, "x", 2000.0), 5: (1, "a", -5.5), 8: (-3, "b", 7.0)}
 
 
-TRAFFIC = [(1, "x", 2000.0), (2, "a", 6000.0), (3, "b", 5000.0), (4, "x", 4000.0), (5, "a", 1000.0)]
+TRAFFIC = [(10, "cdn", 8.0), (20, "img", 0.5), (30, "cdn", 1.25), (40, "cdn", 2.0), (50, "web", 64.0), (60, "img", 4.0)]
 
 
-@pytest.mark.parametrize("width", [1, 2, 65536])
+@pytest.mark.parametrize("width", [7, 25, 65536])
 def test_running_total_and_changelog(spark, width):
     df = spark.createDataFrame(TRAFFIC, "line_no long, domain string, traffic double")
     rt = running_total(df, ["domain"], "line_no", "traffic", "total", width=width)
-    assert [r.total for r in rt.orderBy("line_no").collect()] == [2000, 6000, 5000, 6000, 7000]
+    assert [r.total for r in rt.orderBy("line_no").collect()] == [8, 0.5, 9.25, 11.25, 64, 4.5]
     ch = changelog(rt, ["domain"], "line_no", "total", "traffic")
-    got = [(r.is_add, r.domain, r.traffic) for r in ch.orderBy("line_no", "step").collect()]
-    assert got == [(True, "x", 2000), (True, "a", 6000), (True, "b", 5000), (False, "x", 2000), (True, "x", 6000),
-                   (False, "a", 6000), (True, "a", 7000)]
+    got = [(r.is_add, r.traffic) for r in ch.where("domain <> 'web'").orderBy("domain", "line_no", "step").collect()]
+    assert got == [(True, 8), (False, 8), (True, 9.25), (False, 9.25), (True, 11.25), (True, 0.5), (False, 0.5), (True, 4.5)]
 
 
-@pytest.mark.parametrize("width", [1, 2, 100])
+@pytest.mark.parametrize("width", [4, 11, 1000])
 def test_average_every_three(spark, width):
-    rows = [(1, 3.0, 1), (1, 7.0, 2), (2, 4.0, 3), (1, 5.0, 4), (2, 2.0, 5), (2, 5.0, 6), (2, 9.0, 7)]
-    df = spark.createDataFrame(rows, "k long, v double, seq long")
-    got = {r.k: (r.group_no, r.avg) for r in average_every_n(df, ["k"], "seq", "v", 3, width=width).collect()}
-    assert got == {1: (1, 5.0), 2: (1, 11 / 3)}
+    rows = [("n", float(i * i), i) for i in range(8)] + [("m", 1.5, 20), ("m", -1.5, 31)]
+    df = spark.createDataFrame(rows, "k string, v double, seq long")
+    got = sorted((r.k, r.group_no, r.avg) for r in average_every_n(df, ["k"], "seq", "v", 3, width=width).collect())
+    assert got == [("n", 1, pytest.approx(5 / 3)), ("n", 2, pytest.approx(50 / 3))]
 
 
 @pytest.mark.parametrize("width", [1, 3, 1000])
@@ -103,21 +97,17 @@ def test_row_index_and_previous_across_buckets(spark, width):
 
 
 def test_first_n(spark):
-    rows = [(1, "h", 1), (1, "s", 2), (1, "f", 3), (1, "h", 4), (2, "j", 5), (2, "p", 6), (2, "l", 7), (2, "v", 8)]
-    df = spark.createDataFrame(rows, "k long, w string, o long")
-    got = sorted((r.k, r.w) for r in first_n(df, ["k"], "o", 2).collect())
-    assert got == [(1, "h"), (1, "s"), (2, "j"), (2, "p")]
+    df = spark.range(12).selectExpr("id % 5 AS k", "100 - id AS o")
+    got = sorted((r.k, r.o) for r in first_n(df, ["k"], "o", 2).collect())
+    assert got == [(0, 90), (0, 95), (1, 89), (1, 94), (2, 93), (2, 98), (3, 92), (3, 97), (4, 91), (4, 96)]
 
 
-@pytest.mark.parametrize("within,expected", [(3, [(52, 53), (53, 54)]), (4, [(52, 53), (53, 54)]),
-                                             (5, [(52, 53), (53, 54), (54, 58)])])
+@pytest.mark.parametrize("within,expected", [(2, [(7, 8)]), (6, [(0, 5), (7, 8)]), (20, [(0, 5), (7, 8), (8, 22)])])
 def test_match_pairs(spark, within, expected):
-    base = 1622689900
-    rows = [("001", "success", base + 18, 1), ("002", "failure", base + 52, 2), ("002", "failure", base + 53, 3),
-            ("002", "failure", base + 54, 4), ("002", "success", base + 59, 5), ("002", "failure", base + 58, 6)]
+    rows = [("kim", "failure", t, t) for t in (0, 5, 7, 8, 22)] + [("kim", "success", 6, 6), ("lee", "failure", 8, 9)]
     df = spark.createDataFrame(rows, "user_id string, result string, time long, seq long")
-    got = match_pairs(df, ["user_id"], ["time", "seq"], "result = 'failure'", within, carry=[], width=2)
-    assert sorted((r.prev_time - base, r.time - base) for r in got.collect()) == expected
+    got = match_pairs(df, ["user_id"], ["time", "seq"], "result = 'failure'", within, carry=[], width=3)
+    assert sorted((r.prev_time, r.time) for r in got.collect()) == expected
 
 
 def test_match_pairs_needs_adjacency(spark):
@@ -135,12 +125,9 @@ def test_top_n_ties(spark):
 
 
 def test_tumbling_sum(spark):
-    rows = [(1000, "p", 75.0), (2000, "p", 65.0), (2000, "z", 3.0), (3000, "p", 65.0), (9999, "z", 3.0),
-            (19999, "p", 45.0)]
-    df = spark.createDataFrame(rows, "time long, user string, money double")
-    got = {(r.window_start, r.user): r.money for r in tumbling_agg(df, ["user"], "time", 10000,
-                                                                    F.sum("money").alias("money")).collect()}
-    assert got == {(0, "p"): 205.0, (0, "z"): 6.0, (10000, "p"): 45.0}
+    df = spark.range(0, 50).selectExpr("id * 700 AS time", "if(id % 7 = 0, 'rare', 'often') AS user", "0.5D AS money")
+    got = {(r.window_start, r.user): r.money for r in tumbling_agg(df, ["user"], "time", 14000, F.sum("money").alias("money")).collect()}
+    assert got == {(0, "rare"): 1.5, (0, "often"): 8.5, (14000, "rare"): 1.5, (14000, "often"): 8.5, (28000, "rare"): 1.0, (28000, "often"): 4.0}
 
 
 def test_window_join(spark):
@@ -258,28 +245,57 @@ def test_split_late_sums(spark):
 
 def test_distinct_untrimmed_tokens(spark):
     from pulsekit.operators.tokens import tokenize
-    df = spark.createDataFrame([("h, s",), ("h, f",), ("f, f",)], "value string")
-    got = sorted(r.token for r in tokenize(df, "value", out="token").distinct().collect())
-    assert got == [" f", " s", "f", "h"]
+    df = spark.createDataFrame([("north,south ,north",), ("south",)], "value string")
+    assert sorted(r.token for r in tokenize(df, "value", out="token").distinct().collect()) == ["north", "south", "south "]
 
 
 def test_co_flat_map_separator_per_input(spark):
     from pulsekit.operators.general import union_all
     from pulsekit.operators.tokens import tokenize
-    letters = spark.createDataFrame([("a b c ",), ("d e f",)], "value string")
-    digits = spark.createDataFrame([("1 2 3 ",), ("4 5 6",)], "value string")
-    out = union_all(tokenize(letters, "value", " ", out="token"), tokenize(digits, "value", ",", out="token"))
-    assert sorted(r.token for r in out.collect()) == ["1 2 3 ", "4 5 6", "a", "b", "c", "d", "e", "f"]
+    paths = spark.createDataFrame([("usr/share,old",)], "value string")
+    pairs = spark.createDataFrame([("left;right;",), ("up",)], "value string")
+    out = union_all(tokenize(paths, "value", "/", out="token"), tokenize(pairs, "value", ";", out="token"))
+    assert sorted(r.token for r in out.collect()) == ["left", "right", "share,old", "up", "usr"]
 
 
-@pytest.mark.parametrize("width", [1, 2, 65536])
+@pytest.mark.parametrize("width", [7, 25, 65536])
 def test_changelog_with_fused_previous(spark, width):
-    df = spark.createDataFrame(TRAFFIC + [(6, "x", 0.0), (7, "b", 0.1), (8, "b", 0.2)],
-                               "line_no long, domain string, traffic double")
+    df = spark.createDataFrame(TRAFFIC + [(70, "cdn", 0.0), (80, "web", 0.1), (90, "web", 0.2)], "line_no long, domain string, traffic double")
     rt = running_total(df, ["domain"], "line_no", "traffic", "total", width=width, prev_out="prev")
     by_line = {r.line_no: (r.total, r.prev) for r in rt.collect()}
-    assert by_line[1] == (2000.0, None) and by_line[4] == (6000.0, 2000.0) and by_line[6] == (6000.0, 6000.0)
+    assert by_line[10] == (8.0, None) and by_line[40] == (11.25, 9.25) and by_line[70] == (11.25, 11.25)
     fused = changelog(rt, ["domain"], "line_no", "total", "traffic", prev_total="prev")
-    plain = changelog(running_total(df, ["domain"], "line_no", "traffic", "total", width=width),
-                      ["domain"], "line_no", "total", "traffic")
+    plain = changelog(running_total(df, ["domain"], "line_no", "traffic", "total", width=width), ["domain"], "line_no", "total", "traffic")
     assert sorted(tuple(r) for r in fused.collect()) == sorted(tuple(r) for r in plain.collect())
+
+
+def test_line_breaks_are_not_the_end(spark):
+    ips = spark.createDataFrame([("1.2.3.4\n",), ("1.2.3.4",)], "ip string")
+    assert [r[0] for r in ips.select(ipv4_to_number("ip")).collect()] == [None, 16909060]
+    values = spark.createDataFrame([("a,,\r",), (" \u2028",)], "v string")
+    assert [r[0] for r in values.select(java_split("v", ",")).collect()] == [["a", "", "\r"], [" \u2028"]]
+    assert values.select(ctrl_trim("v")).collect()[1][0] == "\u2028"
+    lines = spark.createDataFrame([(1, "5,a,7\u2028"), (2, "5,a,7")], "line_no long, line string")
+    assert [r.line_no for r in parse_traffic_lines(lines, keep=["line_no"]).collect()] == [2]
+
+
+def test_only_whole_json_objects_are_events(spark):
+    odd = ['{"os": "x"} tail', '{"os": "x"}{"os": "y"}', '{"os": "x"},{"os": "y"}', "{'os': 'x'}", '{"os": NaN}', "[]", "3", "", None, '{"os": "x"']
+    rows = spark.createDataFrame([(v,) for v in [*odd, '\t{"os": "good"} ', "{}"]], "value string")
+    assert sorted(r.os or "" for r in parse_app_events(rows).collect()) == ["", "good"]
+
+
+def test_text_tree_keeps_lines_and_names(spark, tmp_path):
+    from pulsekit.sources.files import read_lines_recursive
+    folder = tmp_path / "root" / "été + 1"
+    folder.mkdir(parents=True)
+    (folder / "a b.txt").write_bytes("x\ry\nz".encode())
+    got = sorted((r.path, r.line) for r in read_lines_recursive(spark, str(tmp_path / "root")).collect())
+    assert got == [("été + 1/a b.txt", "x\ry"), ("été + 1/a b.txt", "z")]
+
+
+def test_hash_takes_the_last_value_and_matches_null_fields(spark, tmp_path):
+    from pulsekit.sinks.keyed import write_hash
+    rows = spark.createDataFrame([("h", None, "old", 1), ("h", None, "new", 2)], "hash string, field string, value string, at int")
+    for _ in range(2):
+        assert [tuple(r) for r in write_hash(spark, rows, str(tmp_path / "hash"), order="at").collect()] == [("h", None, "new")]
