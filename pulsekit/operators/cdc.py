@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.functions.text import camel_case_name
+from pulsekit.operators.ordered import with_previous
 
 OPS = {"r": "READ", "c": "CREATE", "u": "UPDATE", "d": "DELETE"}
 ENVELOPE_SCHEMA = ("before map<string,string>, after map<string,string>, "
@@ -26,8 +27,9 @@ def _image(c: Column) -> Column:
 
 
 def cdc_normalize(records: DataFrame, value_col: str = "value", topic_col: str = "topic",
-                  seq_col: str = "seq") -> DataFrame:
+                  seq_col: str = "seq", changed_ms: str | None = None) -> DataFrame:
     """Change rows: db_name, table_name (topic parts 2 and 3), before, after, op, seq.
+    ``changed_ms`` names a further column for the time of the change in the source.
 
     Tombstones (null values) give no row; a null image becomes an empty map and
     fields holding null are left out of the maps.
@@ -41,7 +43,8 @@ def cdc_normalize(records: DataFrame, value_col: str = "value", topic_col: str =
     return (records.where(F.col(value_col).isNotNull()).withColumn("_j", j)
             .select(F.get(parts, 1).alias("db_name"), F.get(parts, 2).alias("table_name"),
                     _image(F.col("_j.before")).alias("before"), _image(F.col("_j.after")).alias("after"),
-                    op_name.alias("op"), F.col(seq_col).cast("bigint").alias("seq")))
+                    op_name.alias("op"), F.col(seq_col).cast("bigint").alias("seq"),
+                    *([F.col("_j.source.ts_ms").alias(changed_ms)] if changed_ms else [])))
 
 
 def changes_of(changes: DataFrame, databases: list[str], tables: list[str]) -> DataFrame:
@@ -50,8 +53,8 @@ def changes_of(changes: DataFrame, databases: list[str], tables: list[str]) -> D
             .dropDuplicates(["seq"]))
 
 
-def key_touches(changes: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    """One row per (change, key it touches): key, seq, deleted, and the image's ``cols``.
+def key_touches(changes: DataFrame, key: str, cols: list[str], keep: list[str] | None = None) -> DataFrame:
+    """One row per (change, key it touches): key, seq, deleted, the image's ``cols``, and the change's ``keep``.
 
     READ/CREATE write ``after``; DELETE removes ``before``'s key; UPDATE writes
     ``after`` and removes ``before``'s key when the key changed.
@@ -67,9 +70,10 @@ def key_touches(changes: DataFrame, key: str, cols: list[str]) -> DataFrame:
                      F.array(img(F.col("after"), False), img(F.col("before"), True)))
                .when(op == "UPDATE", F.array(img(F.col("after"), False)))
                .otherwise(F.array()))
-    return (changes.select("seq", F.explode(touches).alias("_t"))
+    keep = keep or []
+    return (changes.select("seq", *keep, F.explode(touches).alias("_t"))
             .select(F.col("_t")[key].alias(key), "seq", F.col("_t.deleted").alias("deleted"),
-                    *[F.col("_t")[c].alias(c) for c in cols])
+                    *[F.col("_t")[c].alias(c) for c in cols], *keep)
             .where(F.col(key).isNotNull()))
 
 
@@ -80,6 +84,17 @@ def latest_per_key(touches: DataFrame, key: str) -> DataFrame:
             .select(key, *[F.col("_w")[c].alias(c) for c in rest]))
 
 
+def version_history(touches: DataFrame, key: str, cols: list[str], time: str) -> DataFrame:
+    """Every version of every key with its validity: from_seq to to_seq, and the same in ``time``.
+
+    The next touch of a key is the previous one in descending order of ``seq``; a busy key is
+    read in stretches of the log.  The current version has no end.
+    """
+    back = with_previous(touches.withColumn("_back", -F.col("seq")), [key], ["_back"], ["seq", time], prefix="to_")
+    return live_rows(back).select(key, *cols, F.col("seq").alias("from_seq"), "to_seq",
+                                  F.col(time).alias("from_" + time), "to_" + time)
+
+
 def live_rows(state: DataFrame) -> DataFrame:
     return state.where(~F.col("deleted")).drop("deleted")
 

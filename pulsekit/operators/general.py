@@ -136,6 +136,19 @@ def window_apply(df: DataFrame, keys: list[str], time: str, size_ms: int,
     return w.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema)
 
 
+def window_lists(df: DataFrame, keys: list[str], time: str, size_ms: int, cols: list[str],
+                 fn: Callable[[Column, Column], Column]) -> DataFrame:
+    """``fn(window, rows)`` over each (tumbling window, *keys), inside the JVM: one row per element of its array.
+
+    ``window`` has the keys, window_start and window_end; ``rows`` are the window's distinct
+    (time, *cols) in that order.  Elements stand in column ``result`` beside the window's columns.
+    """
+    from pulsekit.operators.windows import assign_windows
+    bounds = [*keys, "window_start", "window_end"]
+    found = assign_windows(df, time, size_ms).groupBy(*bounds).agg(F.array_sort(F.collect_set(F.struct(time, *cols))).alias("_rows"))
+    return found.select(*bounds, F.explode(fn(F.struct(*bounds), F.col("_rows"))).alias("result"))
+
+
 def sql_over(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
     """Run ``query`` with ``{name}`` placeholders bound to the given frames."""
     return spark.sql(query, **frames)

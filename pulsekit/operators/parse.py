@@ -144,6 +144,14 @@ def parse_traffic_lines(lines: DataFrame, line_col: str = "line", keep: list[str
                     F.get(f, 2).try_cast("double").alias("traffic")))
 
 
+def tag_traffic_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Every line with ``parsed`` (a traffic row whose time has the twelve digits yyyyMMddHHmm), minute, domain and traffic."""
+    f = F.col("_f")
+    parsed = F.coalesce(_traffic_valid() & F.get(f, 0).rlike(r"^[0-9]{12}\z"), F.lit(False))
+    return _traffic_fields(lines, line_col).select(line_col, parsed.alias("parsed"), F.get(f, 0).alias("minute"), F.get(f, 1).alias("domain"),
+                                                   F.get(f, 2).try_cast("double").alias("traffic"))
+
+
 def reject_traffic_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines that do not parse as traffic rows, unchanged."""
     return (_traffic_fields(lines, line_col)

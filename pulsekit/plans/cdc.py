@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekit.operators.cdc import (binlog_row_json, cdc_normalize as normalize, changes_of, key_touches,
-                                    latest_per_key, live_rows, retract_stream)
+                                    latest_per_key, live_rows, retract_stream, version_history)
 from pulsekit.operators.cdc_state import merge_state_version
 from pulsekit.session import apply_conf, work_dir
 from pulsekit.sources.tables import read_table
@@ -83,6 +83,21 @@ w AS (SELECT * FROM tch WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITIO
 SELECT id, name, address, seq FROM w WHERE NOT deleted"""
 
 
+def user_table_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every past and current version of the user table's rows with its range of log positions and times."""
+    apply_conf(spark)
+    changes = changes_of(normalize(read_table(spark, base_dir, "cdc_records"), changed_ms="ms"), [USER_DB], [USER_TABLE])
+    return version_history(key_touches(changes, "id", USER_COLS, keep=["ms"]), "id", USER_COLS, "ms")
+
+
+USER_TABLE_HISTORY_SQL = f"""
+WITH {_USER_CHANGES_CTE},
+ms AS (SELECT seq, any_value(CAST(j->'source'->>'ts_ms' AS BIGINT)) AS ms FROM raw GROUP BY seq),
+v AS (SELECT *, lead(seq) OVER w AS to_seq, lead(ms) OVER w AS to_ms FROM tch JOIN ms USING (seq) WHERE id IS NOT NULL
+      WINDOW w AS (PARTITION BY id ORDER BY seq))
+SELECT id, name, address, seq AS from_seq, to_seq, ms AS from_ms, to_ms FROM v WHERE NOT deleted"""
+
+
 def cdc_retract_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The user table's changes as retract (step 0) and add (step 1) rows in log order."""
     return retract_stream(_user_changes(spark, base_dir), "id", USER_COLS)

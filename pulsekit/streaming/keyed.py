@@ -6,14 +6,13 @@ the key, an iterator of pandas batches of the key's new rows and a
 and emit any number of rows.  Spark keeps the state in its checkpointed state
 store, partitioned by key.
 
-``device_sessions`` is the stock use: one open session per device (value
-state: start, last event time, events), an event-time timer at
-``last + gap``; every batch emits the updated summary, and a session whose
-timer fires is emitted closed and dropped from the state.
+``device_sessions`` is the stock use: the open sessions of each device, closed
+by event-time timers once no row can join them any more.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -35,44 +34,44 @@ def keyed_process(df: DataFrame, keys: list[str], fn: Callable[..., Iterator[pd.
 SESSION_SCHEMA = "device string, session_start bigint, session_end bigint, events bigint, closed boolean"
 
 
-def device_sessions(events: DataFrame, gap_ms: int = 1_800_000, delay: str = "10 minutes") -> DataFrame:
+def merge_sessions(sessions: list[tuple[int, int, int]], times: list[int], gap_ms: int) -> list[tuple[int, int, int]]:
+    """Sessions (start, end, events) after rows at ``times`` joined them; a row may bridge two."""
+    merged: list[tuple[int, int, int]] = []
+    for start, end, n in sorted([*sessions, *((t, t, 1) for t in times)]):
+        if merged and start - merged[-1][1] <= gap_ms:
+            first, last, before = merged.pop()
+            start, end, n = first, max(last, end), before + n
+        merged.append((start, end, n))
+    return merged
+
+
+def device_sessions(events: DataFrame, gap_ms: int = 1_800_000, delay: str = "7 days") -> DataFrame:
     """Session summaries per device from a stream of parsed events (``device``, ``time``).
 
-    Rows of a batch are taken in event-time order; a gap above ``gap_ms``
-    closes the open session.
+    A pause above ``gap_ms`` parts two sessions.  Every batch emits the sessions that it changed,
+    keyed by device and start; where an earlier row moves a start, the old key is emitted once
+    more with 0 events.  Sessions stay open to rows up to ``delay`` behind the newest.
     """
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        device = key[0]
-        if state.hasTimedOut:
-            start, last, n = state.get
+        before = [tuple(s) for s in json.loads(state.get[0])] if state.exists else []
+        times = [] if state.hasTimedOut else [t for pdf in batches for t in pdf["time"].tolist()]
+        now = merge_sessions(before, times, gap_ms)
+        done = [s for s in now if s[1] + gap_ms <= state.getCurrentWatermarkMs()]
+        still_open = now[len(done):]
+        if still_open:
+            state.update((json.dumps(still_open),))
+            state.setTimeoutTimestamp(still_open[0][1] + gap_ms)
+        elif state.exists:
             state.remove()
-            yield pd.DataFrame({"device": [device], "session_start": [start], "session_end": [last],
-                                "events": [n], "closed": [True]})
-            return
-        start, last, n = state.get if state.exists else (None, None, 0)
-        times = pd.concat([pdf["time"] for pdf in batches]).sort_values().to_numpy()
-        closed = []
-        for t in times:
-            t = int(t)
-            if start is None:
-                start, last, n = t, t, 1
-            elif t - last > gap_ms:
-                closed.append((start, last, n))
-                start, last, n = t, t, 1
-            else:
-                start, last, n = min(start, t), max(last, t), n + 1
-        state.update((start, last, n))
-        state.setTimeoutTimestamp(last + gap_ms)
-        rows = [(s0, s1, c, True) for s0, s1, c in closed] + [(start, last, n, False)]
-        yield pd.DataFrame({"device": [device] * len(rows), "session_start": [r[0] for r in rows],
-                            "session_end": [r[1] for r in rows], "events": [r[2] for r in rows],
-                            "closed": [r[3] for r in rows]})
+        moved = {s[0] for s in before} - {s[0] for s in now}
+        rows = ([(key[0], start, start, 0, True) for start in moved] + [(key[0], *s, True) for s in done]
+                + [(key[0], *s, False) for s in still_open if s not in before])
+        yield pd.DataFrame(rows, columns=["device", "session_start", "session_end", "events", "closed"])
 
     timed = (events.where(F.col("device").isNotNull())
              .select("device", "time", F.timestamp_millis("time").alias("event_ts"))
              .withWatermark("event_ts", delay))
-    return keyed_process(timed, ["device"], step, SESSION_SCHEMA,
-                         "session_start bigint, last bigint, events bigint")
+    return keyed_process(timed, ["device"], step, SESSION_SCHEMA, "sessions string")
 
 
 def first_seen_bloom(events: DataFrame, scope: list[str], id_col: str, order: list[str], out_col: str,

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def file_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
     """New files under ``path`` as a stream, in file order, at most ``max_files_per_trigger`` per batch."""
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt).schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)

@@ -10,7 +10,7 @@ import duckdb
 from pulsekit.session import build_session
 
 TABLES = ["app_messages", "login_attempts", "traffic_lines", "shop_orders", "order_items", "ip_ranges",
-          "cdc_records", "binlog_rows", "text_lines"]
+          "cdc_records", "binlog_rows", "text_lines", "ip_networks"]
 
 
 def data_dir(name: str) -> str:
