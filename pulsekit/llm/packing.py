@@ -16,7 +16,7 @@ from pulsekit.session import ship_package
 from pulsekit.sources.tables import read_table
 
 #: Distinct words whose ids a task remembers; past it the memory starts afresh, which changes no result.
-REMEMBERED = 800_000
+REMEMBERED = 150_000
 #: Rests of documents that a task holds to choose from while it fills windows.
 WAITING = 1024
 #: Tokens in one training step; all windows of a step have the same length.
@@ -41,26 +41,37 @@ class WordTokenizer:
         self.spaced: dict[str, bytes | None] = {}
         self.bare: dict[str, bytes | None] = {}
         (self.line_end,) = self._encode(["\n"])
+        (mark,) = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ")[0][0]  # how the vocabulary writes a space
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens_word[[number for token, number in vocabulary.items() if token.startswith(mark)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _learn(self, known: dict[str, bytes | None], words: set[str], before: str) -> None:
+    def _learn(self, known: dict[str, bytes | None], words: set[str]) -> list[str]:
+        """The words that aren't known yet; those beside other white space get no ids of their own."""
         if len(known) > REMEMBERED:
             known.clear()
-        new = list(words.difference(known))
-        for word, ids in zip(new, self._encode([before + word for word in new])):
-            known[word] = None if not word or word[0].isspace() or word[-1].isspace() else ids
+        new = words.difference(known)
+        known.update(dict.fromkeys(new))
+        return [word for word in new if word and word == word.strip()]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
         split = [[line.split(" ") for line in text.split("\n")] for text in texts]
-        self._learn(self.bare, {line[0] for lines in split for line in lines}, "")
-        self._learn(self.spaced, {word for lines in split for line in lines for word in line[1:]}, " ")
+        bare = self._learn(self.bare, {line[0] for lines in split for line in lines})
+        self.bare.update(zip(bare, self._encode(bare)))
+        if spaced := self._learn(self.spaced, set().union(*[line[1:] for lines in split for line in lines])):
+            # One text of all new words: a word's first id alone begins with the space before it.
+            (ids,) = self._encode([" " + " ".join(spaced)])
+            firsts = (4 * np.flatnonzero(self.opens_word[np.frombuffer(ids, "<u4")])).tolist()
+            self.spaced.update(zip(spaced, [ids[a:b] for a, b in zip(firsts, [*firsts[1:], len(ids)])], strict=True))
+        bare_ids, spaced_ids = self.bare.__getitem__, self.spaced.__getitem__
         for text, lines in zip(texts, split):
             try:
-                yield self.line_end.join([self.bare[line[0]] + b"".join([self.spaced[word] for word in line[1:]]) for line in lines])
+                yield self.line_end.join([bare_ids(line[0]) + b"".join(map(spaced_ids, line[1:])) for line in lines])
             except TypeError:  # a None: white space beside a space or a line end
                 yield self._encode([text])[0]
 
