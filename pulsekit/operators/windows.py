@@ -72,3 +72,13 @@ def window_top_n(events: DataFrame, group: list[str], item: str, time: str, size
     counts = sliding_count(events, [*group, item], time, size_ms, slide_ms)
     ranked = top_n(counts, ["window_start", *group], item, n)
     return ranked.select("window_start", "window_end", *group, "rank", item, "count")
+
+
+def session_parts(events: DataFrame, gap_ms: int) -> DataFrame:
+    """First and last time and number of each device's events within one slot of ``gap_ms``.
+
+    Events of one slot always share a session, so a busy device shrinks to one row a slot before the shuffle.
+    """
+    return (events.groupBy("device", F.floor(F.col("time") / gap_ms).alias("slot"))
+            .agg(F.min("time").alias("start"), F.max("time").alias("end"), F.count(F.lit(1)).alias("events"))
+            .drop("slot"))

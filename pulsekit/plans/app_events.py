@@ -7,7 +7,7 @@ and ``ip_ranges`` (IPv4 region blocks).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsekit.functions.text import composite_key
@@ -18,7 +18,7 @@ from pulsekit.operators.firsts import flag_first_seen, flag_first_seen_approx
 from pulsekit.operators.late import split_late
 from pulsekit.operators.ordered import max_before, order_cuts
 from pulsekit.operators.parse import APP_EVENT_COLUMNS, message_id, quarantine_app_events
-from pulsekit.operators.windows import assign_windows, sliding_count, top_n, tumbling_agg, window_top_n
+from pulsekit.operators.windows import assign_windows, session_parts, sliding_count, top_n, tumbling_agg, window_top_n
 from pulsekit.plans.common import PARSED_EVENTS_CTE, STARTUP, events, ip_number_sql, startups
 from pulsekit.plans.outputs import reliable_checkpoint, write_side_output
 from pulsekit.session import work_dir
@@ -470,17 +470,14 @@ SESSION_GAP_MS = 1_800_000
 
 
 def device_sessions(spark: SparkSession, base_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Per-device sessions: events closer than ``gap_ms`` in event time share a session.
-
-    Spark's session windows merge sessions inside each map task before the
-    shuffle, so a busy device ships its merged sessions, not its rows.
-    """
+    """Per-device sessions: events at most ``gap_ms`` apart in event time share a session."""
     ev = events(spark, base_dir).where(F.col("device").isNotNull()).select("device", "time")
-    gap = f"{gap_ms // 1000} seconds"
-    return (ev.groupBy("device", F.session_window(F.timestamp_millis("time"), gap).alias("s"))
-            .agg(F.min("time").alias("session_start"), F.max("time").alias("session_end"),
-                 F.count(F.lit(1)).alias("events"))
-            .drop("s"))
+    in_order = Window.partitionBy("device").orderBy("start")
+    opens = F.coalesce(F.col("start") - F.lag("end").over(in_order) > gap_ms, F.lit(True))
+    parts = session_parts(ev, gap_ms).withColumn("opens", opens.cast("int"))
+    return (parts.withColumn("session", F.sum("opens").over(in_order)).groupBy("device", "session")
+            .agg(F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("events").alias("events"))
+            .drop("session"))
 
 
 DEVICE_SESSIONS_SQL = f"""

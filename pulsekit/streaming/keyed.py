@@ -34,10 +34,10 @@ def keyed_process(df: DataFrame, keys: list[str], fn: Callable[..., Iterator[pd.
 SESSION_SCHEMA = "device string, session_start bigint, session_end bigint, events bigint, closed boolean"
 
 
-def merge_sessions(sessions: list[tuple[int, int, int]], times: list[int], gap_ms: int) -> list[tuple[int, int, int]]:
-    """Sessions (start, end, events) after rows at ``times`` joined them; a row may bridge two."""
+def merge_sessions(parts: list[tuple[int, int, int]], gap_ms: int) -> list[tuple[int, int, int]]:
+    """Sessions (start, end, events) from parts of them in any order; a part may bridge two others."""
     merged: list[tuple[int, int, int]] = []
-    for start, end, n in sorted([*sessions, *((t, t, 1) for t in times)]):
+    for start, end, n in sorted(parts):
         if merged and start - merged[-1][1] <= gap_ms:
             first, last, before = merged.pop()
             start, end, n = first, max(last, end), before + n
@@ -46,16 +46,23 @@ def merge_sessions(sessions: list[tuple[int, int, int]], times: list[int], gap_m
 
 
 def device_sessions(events: DataFrame, gap_ms: int = 1_800_000, delay: str = "7 days") -> DataFrame:
-    """Session summaries per device from a stream of parsed events (``device``, ``time``).
+    """``span_sessions`` of a stream of parsed events (``device``, ``time``); rows without a device are left out."""
+    return span_sessions(events.where(F.col("device").isNotNull()).select(
+        "device", F.col("time").alias("start"), F.col("time").alias("end"), F.lit(1).cast("bigint").alias("events")), gap_ms, delay)
+
+
+def span_sessions(parts: DataFrame, gap_ms: int, delay: str) -> DataFrame:
+    """Session summaries per device from a stream of parts of sessions (device, start, end, events).
 
     A pause above ``gap_ms`` parts two sessions.  Every batch emits the sessions that it changed,
     keyed by device and start; where an earlier row moves a start, the old key is emitted once
-    more with 0 events.  Sessions stay open to rows up to ``delay`` behind the newest.
+    more with 0 events.  Sessions stay open to parts up to ``delay`` behind the newest.
     """
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         before = [tuple(s) for s in json.loads(state.get[0])] if state.exists else []
-        times = [] if state.hasTimedOut else [t for pdf in batches for t in pdf["time"].tolist()]
-        now = merge_sessions(before, times, gap_ms)
+        new = [] if state.hasTimedOut else [
+            part for pdf in batches for part in zip(*(pdf[c].tolist() for c in ("start", "end", "events")))]
+        now = merge_sessions(before + new, gap_ms)
         done = [s for s in now if s[1] + gap_ms <= state.getCurrentWatermarkMs()]
         still_open = now[len(done):]
         if still_open:
@@ -68,9 +75,7 @@ def device_sessions(events: DataFrame, gap_ms: int = 1_800_000, delay: str = "7
                 + [(key[0], *s, False) for s in still_open if s not in before])
         yield pd.DataFrame(rows, columns=["device", "session_start", "session_end", "events", "closed"])
 
-    timed = (events.where(F.col("device").isNotNull())
-             .select("device", "time", F.timestamp_millis("time").alias("event_ts"))
-             .withWatermark("event_ts", delay))
+    timed = parts.select("device", "start", "end", "events", F.timestamp_millis("end").alias("event_ts")).withWatermark("event_ts", delay)
     return keyed_process(timed, ["device"], step, SESSION_SCHEMA, "sessions string")
 
 

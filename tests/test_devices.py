@@ -39,8 +39,8 @@ def test_delay_percentiles_lie_at_their_rank(spark, folder):
 def test_sessions_do_not_depend_on_batches(batches):
     open_sessions = []
     for batch in batches:
-        open_sessions = merge_sessions(open_sessions, batch, 10)
-    assert open_sessions == merge_sessions([], [t for batch in batches for t in batch], 10)
+        open_sessions = merge_sessions(open_sessions + [(t, t, 1) for t in batch], 10)
+    assert open_sessions == merge_sessions([(t, t, 1) for batch in batches for t in batch], 10)
 
 
 def test_narrowest_block(spark):
