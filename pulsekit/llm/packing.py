@@ -16,7 +16,7 @@ from pulsekit.session import ship_package
 from pulsekit.sources.tables import read_table
 
 #: Distinct words whose ids a task remembers; past it the memory starts afresh, which changes no result.
-REMEMBERED = 150_000
+REMEMBERED = 500_000
 #: Rests of documents that a task holds to choose from while it fills windows.
 WAITING = 1024
 #: Tokens in one training step; all windows of a step have the same length.
