@@ -5,6 +5,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from importlib.resources import files as package_files
 
 import numpy as np
 import pytest
@@ -146,6 +147,20 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
                            ("a/e.py", "MIT", "a"): 2, ("a/b/f.py", "CC-BY-NC-4.0", "a/b/f.py"): 1, ("g.py", None, None): 1, (None, None, None): 1})
 
 
+def test_headers_and_licence_texts_are_found(spark):
+    full = {name: (package_files("pulsekit.llm") / "licence_texts" / f"{name}.txt").read_text() for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "MPL-2.0")}
+    gnu = ("# Some tool\n#\n# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU{} General Public License as published by\n"
+           "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\n#\n# This program is distributed in the hope that it will be useful,\n"
+           "# but WITHOUT ANY WARRANTY; without even the implied warranty of\n# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.\n\nimport tool\nprint(tool.run(1))\n")
+    texts = [(name, "Copyright (c) 2001 Some Body\n\n" + text) for name, text in full.items()] + [("MIT", full["MIT"].split("\n", 1)[1])]
+    texts += [("GPL-3.0", gnu.format("", 3)), ("GPL-2.0", gnu.format("", 2)), ("AGPL-3.0", gnu.format(" Affero", 3)), ("MIT", "// SPDX-License-Identifier: MIT\nint main() {}"),
+              ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-only */"), ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+              ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."), (None, "Mit.\nder und mit"), (None, "The driver lost his licence and the permission to park.")]
+    files = spark.createDataFrame([(f"{k}/COPYING", text) for k, (_, text) in enumerate(texts)] + [("0/a/code.py", "x = 1")], "path string, text string")
+    got = {r.path: r.licence for r in licences.scan_licences(spark, files).collect()}
+    assert got == {f"{k}/COPYING": name for k, (name, _) in enumerate(texts)} | {"0/a/code.py": "MIT"}
+
+
 def test_each_speaker_learns_own_turns(spark):
     # Made-up chat turns.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi!"), (1, 2, "bob", "Hello."), (1, 2, "bob", "Hello."), (1, 70, "ann", None), (2, None, None, "?"), (3, 0, "system", "Alone")]
