@@ -21,6 +21,8 @@ SAMPLE = 12_000
 PREFIXES = (3, 4, 5, 6, 7, 8, 9, 10, 12)
 #: Strength of the Dirichlet prior, in sightings, and the least certainty and log-odds that count.
 PRIOR, LEAST_Z, LEAST_ODDS = 1.0, 4.3, 2.5
+#: Words of the long clean texts that tell how strong a segment chance can make there.
+LONG_TEXT = 20_000
 #: What a token without evidence takes from a segment.
 DRIFT = 0.05
 _BITS = 20
@@ -100,16 +102,27 @@ def passages(words: Words, tokens: TokenScores) -> tuple[np.ndarray, np.ndarray,
     return np.array(texts, int), np.array(firsts, int), np.array(lasts, int), np.array(found, float)
 
 
-def evidence(n_texts: int, counts: np.ndarray, text: np.ndarray, score: np.ndarray, scale: float, rate: float) -> np.ndarray:
+def evidence(n_texts: int, counts: np.ndarray, text: np.ndarray, score: np.ndarray, scale: float, rate: float, strong: float, usual: float) -> np.ndarray:
     """Log of how much rarer a text's segments are than chance: the sum over its significant ones.
 
     In texts that aren't toxic a segment of score s or more turns up ``rate * tokens *
-    exp(-scale * s)`` times, as extreme-value theory has it for best segments.
+    exp(-scale * s)`` times, as extreme-value theory has it for best segments.  One above
+    ``strong`` hardly turns up in long clean texts either, so it counts as in a text of
+    ``usual`` length at most, however much surrounds it.
     """
-    rarity = scale * score - np.log(rate * np.maximum(1, counts[text]))
+    tokens = np.where(score > strong, np.minimum(counts[text], usual), counts[text])
+    rarity = scale * score - np.log(rate * np.maximum(1, tokens))
     return np.log1p(np.bincount(text, np.maximum(0, rarity), n_texts))
 
 
+def strongest_by_chance(best: np.ndarray, counts: np.ndarray) -> float:
+    """The score that one in twenty long texts exceeds, joined from clean texts with these best scores and lengths."""
+    if not len(best):
+        return np.inf
+    long = np.cumsum(counts) // LONG_TEXT
+    return float(np.quantile(np.maximum.reduceat(best, np.flatnonzero(np.r_[True, long[1:] != long[:-1]])), 0.95))
+
+
 def fit(sample: pa.Table) -> bytes:
     """Token log-odds, the extreme-value law of clean texts, and the slope from evidence to chance."""
     labels = sample["label"].to_numpy() if len(sample) else np.zeros(0, int)
@@ -144,7 +157,8 @@ def fit(sample: pa.Table) -> bytes:
     scale = 1 / max(0.5, best[clean].mean()) if clean.any() else 1.0  # segments of clean texts fall off exponentially
     others = labels == 0
     rate = (clean.sum() + 1) / (counts[others].sum() + 1000)
-    known = evidence(len(labels), counts, *(np.concatenate(x) for x in zip(*found)), scale, rate) if found else np.zeros(0)
+    by_chance, usual = strongest_by_chance(best[others], counts[others]), float(np.median(counts[others])) if others.any() else 1.0
+    known = evidence(len(labels), counts, *(np.concatenate(x) for x in zip(*found)), scale, rate, by_chance, usual) if found else np.zeros(0)
     slope, start = 2.0, -3.0
     for _ in range(50):  # logistic regression on one input, by Newton's method with a weak prior
         chance = 1 / (1 + np.exp(-(slope * known + start)))
@@ -152,7 +166,7 @@ def fit(sample: pa.Table) -> bytes:
         w = chance * (1 - chance)
         bend = np.array([[(w * known * known).sum() + 0.1, (w * known).sum()], [(w * known).sum(), w.sum() + 0.1]])
         slope, start = np.array([slope, start]) - np.clip(np.linalg.solve(bend, gradient), -1, 1)
-    return pickle.dumps((keys[strong], odds[strong], scale, rate, float(slope), float(start)))
+    return pickle.dumps((keys[strong], odds[strong], scale, rate, by_chance, usual, float(slope), float(start)))
 
 
 def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -165,14 +179,14 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> D
     model = spark.sparkContext.broadcast(learn(spark, docs, labels, SAMPLE, fit))  # bounded by the sample
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, weights, scale, rate, slope, start = pickle.loads(model.value)
+        keys, weights, *law, slope, start = pickle.loads(model.value)
         tokens = TokenScores(keys, weights)
         for batch in batches:
             for row, data, offsets in text_runs(batch["text"]):
                 words = words_of(data, offsets)
                 text, first, last, score = passages(words, tokens)
                 n = len(words.counts)
-                chance = 1 / (1 + np.exp(-(slope * evidence(n, words.counts, text, score, scale, rate) + start)))
+                chance = 1 / (1 + np.exp(-(slope * evidence(n, words.counts, text, score, *law) + start)))
                 found = pa.StructArray.from_arrays([pa.array(first), pa.array(last), pa.array(score)], ["first_word", "last_word", "score"])
                 lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(n + 1)).astype(np.int32)), found)
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, n), pa.array(chance), lists], ["doc_id", "score", "passages"])

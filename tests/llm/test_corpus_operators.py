@@ -184,6 +184,15 @@ def test_classifiers_find_held_out_texts(spark):
         assert np.mean([(got[i] >= 0.5) == bad(i) for i in range(600) if held_out(i)]) > 0.95
 
 
+def test_toxic_passages_are_found_in_long_texts(spark):
+    # Made-up insults; some clean texts have one of their words.
+    table = [(i, prose(i, 80) + (" vile grub vile worm" if i % 4 == 0 else " grub" if i % 16 == 1 else ""), *[None] * 5) for i in range(600)]
+    long = [(1000 + i, prose(i, 25_000) + (" vile grub vile worm " if i % 2 else " ") + prose(-i, 25_000), *[None] * 5) for i in range(6)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, label int")
+    got = {r.doc_id: r.score >= 0.5 for r in toxicity.score_toxicity(spark, spark.createDataFrame(table + long, DOCS), labels).collect()}
+    assert [got[i] for i, *_ in long] == [False, True] * 3
+
+
 def test_segments_join_where_that_raises_the_score():
     assert toxicity.segments([0, 1, 50, 500], [3.0, 2.0, 4.0, 1.0]) == [(0, 50, pytest.approx(9 - 48 * toxicity.DRIFT)), (500, 500, 1.0)]
 
