@@ -41,8 +41,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pack the mix into sequences of at most 1024 tokens."""
-    return packing.digest(packing.pack_documents(docs, packing.default_tokenizer()))
+    """Pack the mix into sequences of at most 1024 tokens, with the token ids of every piece."""
+    return packing.pack_documents(docs, packing.default_tokenizer())
 
 
 STAGES = [

@@ -209,3 +209,8 @@ def test_empty_tables_give_no_rows(spark, docs):
 
 def test_pipeline_runs_on_odd_rows(spark):
     assert corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")).count() > 0
+
+
+def test_pipeline_ends_with_token_ids(spark, docs):
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
+    assert pieces and all(len(p.ids) == 4 * p.length for p in pieces)
