@@ -1,4 +1,4 @@
-"""Quality rules by distribution: Jensen-Shannon distance of a text to its language."""
+"""Quality rules by distribution: Jensen-Shannon distance of a text to running text."""
 
 from __future__ import annotations
 
@@ -23,6 +23,11 @@ BINS = 24
 LOWER = r"[\p{Ll}\x20\x09-\x0D]+"
 CLASSES = {"upper": r"[^\p{Lu}]+", "digit": r"[^\p{Nd}]+", "stop": r"[^.,;:!?'\"()-]+", "symbol": r"[^#*$%&|<>@^~=+_/\\{}\[\]]+"}
 
+#: Running text as such histograms, fixed so that no input moves them: shares of the classes, and of
+#: the common words by Zipf's law, from 6 % for the first; the last bin has the rest.
+USUAL_CLASSES = (0.03, 0.005, 0.03, 0.001, 0.934)
+USUAL_WORDS = (*(0.06 / k for k in range(1, BINS + 1)), 1 - sum(0.06 / k for k in range(1, BINS + 1)))
+
 
 def _with_later(hashes: Column, step: int) -> Column:
     """Each hash combined with the one ``step`` places later."""
@@ -69,9 +74,9 @@ def judge(spark: SparkSession, docs: DataFrame, max_class_distance: float = 0.27
 
     A text fails at once with fewer than ``min_words`` words or with over 30 % of its words in
     repeated windows.  Otherwise it is kept if its character classes, and from
-    ``min_words_for_words`` words on its common words too, lie near the mean of the texts of
-    its language that passed the first test.  Null texts have no words and fail; null
-    languages count as one language; repeated rows are judged each.
+    ``min_words_for_words`` words on its common words too, lie near those of running text.
+    Languages without known common words, and null ones, are judged by character classes
+    alone.  Null texts have no words and fail; repeated rows are judged each.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), text.alias("text"))
@@ -92,12 +97,9 @@ def judge(spark: SparkSession, docs: DataFrame, max_class_distance: float = 0.27
     rows = rows.withColumn("classes", shares(other(F.col("class_counts"), F.col("word_chars")).cast("array<double>")))
     rows = rows.withColumn("commons", shares(other(F.col("word_counts"), F.col("n_words")).cast("array<double>")))
     rows = stage(spark, rows.drop("class_counts", "word_counts"), "quality_rules", "histograms")
-    means = lambda column, n: F.array(*[F.avg(F.get(column, F.lit(k))) for k in range(n)])
-    usual = rows.where("NOT base_failed").groupBy("lang").agg(
-        means("classes", len(CLASSES) + 1).alias("usual_classes"), means("commons", BINS + 1).alias("usual_commons"))
-    rows = rows.join(stage(spark, usual, "quality_rules", "usual"), "lang", "left")
-    far = lambda column: F.coalesce(js_distance(F.col(column), F.col(f"usual_{column}")), F.lit(0.0))
-    rows = rows.withColumn("class_distance", far("classes")).withColumn("word_distance", far("commons"))
+    usual = lambda shares: F.array(*map(F.lit, shares))
+    word_distance = F.when(F.col("lang").isin(*COMMON_WORDS), js_distance(F.col("commons"), usual(USUAL_WORDS))).otherwise(0.0)
+    rows = rows.withColumn("class_distance", js_distance(F.col("classes"), usual(USUAL_CLASSES))).withColumn("word_distance", word_distance)
     near = (F.col("class_distance") <= max_class_distance) & ((F.col("n_words") < min_words_for_words) | (F.col("word_distance") <= max_word_distance))
     return rows.withColumn("kept", ~F.col("base_failed") & near).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance")

@@ -124,6 +124,13 @@ def test_rule_counts_equal_brute_force(spark, docs):
         assert r.base_failed == (len(w) < 20 or 100 * len(covered) > 30 * len(w)) and not (r.base_failed and r.kept)
 
 
+def test_junk_never_sets_the_standard(spark):
+    # Made-up junk: a language of nothing else, and one where half of the texts are junk.
+    junk = [(i, " ".join(w + "%$#"[k % 3] * 3 for k, w in enumerate(prose(i, 60).split())), "fr" if i < 3 else "en", *[None] * 4) for i in range(13)]
+    good = [(100 + i, f"{prose(i, 60).capitalize()}.", "en", *[None] * 4) for i in range(10)]
+    assert {r.doc_id for r in rules.judge(spark, spark.createDataFrame(junk + good, DOCS)).collect() if r.kept} == {i for i, *_ in good}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     table = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(400, 24)))] + [(400, [0.0] * 24), (401, None), (402, [float("nan")] * 24), (403, []), (None, [1.0] * 24)]
