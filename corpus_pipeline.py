@@ -31,7 +31,8 @@ def apply_classifier(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, and one row of each document."""
+    docs = stage(spark, neardup.once_each(spark, docs), "corpus", "once_each")
     return _passed(spark, docs, neardup.near_duplicates(spark, docs), "kept")
 
 

@@ -34,17 +34,18 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3,
-                seed: int = 17) -> DataFrame:
+                seed: int = 17, carry: tuple[str, ...] = ()) -> DataFrame:
     """How many words of each document the mix takes: doc_id, source, size, source_size, target, taken.
 
     Documents of a source stand in a random order fixed by a hash of doc_id.  The mix takes
     them from the start, whole rounds first where the target exceeds the source, and cuts at
     exactly the target (rounded to a word), inside a document if need be.  Null or empty texts
     have size 0 and are never taken; a null source is a source; repeated rows count each; an
-    empty table gives no rows.  Other columns are ignored.
+    empty table gives no rows.  Documents without a doc_id stand by a hash of their text.  The
+    columns named in ``carry`` come after these; others are ignored.
     """
-    key = F.xxhash64("doc_id", F.lit(seed)).bitwiseAND(F.lit((1 << 63) - 1))
-    rows = stage(spark, docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("key"))
+    key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")), F.lit(seed)).bitwiseAND(F.lit((1 << 63) - 1))
+    rows = stage(spark, docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("key"), *carry)
                  .withColumn("range", F.shiftright("key", 63 - RANGES_BITS)), "source_mix")
     ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     ranges = stage(spark, ranges, "source_mix", "ranges")
@@ -62,19 +63,21 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] =
     joined = joined.withColumn("position", position).withColumn("rounds", rounds)
     rest = budget - F.col("rounds") * F.col("source_size")
     taken = F.col("rounds") * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("position")))
-    return joined.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return joined.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), *carry)
 
 
 def take_mixed(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus itself: each document as often as the mix takes it, the last copy cut to its words.
+    """The mixed corpus itself: each row as often as the mix takes it, the last copy cut to its words.
 
-    Rows repeating a doc_id are told apart by nothing but their order, so doc_id has to be
-    unique here; the columns of ``docs`` stay.
+    Rows are numbered once and joined by number, so repeated and null doc_ids are as good as
+    others.  The columns of ``docs`` stay.
     """
     name = "mixed" + "_" * max(map(len, docs.columns), default=0)  # no column of docs is called so
-    taken = mix_sources(spark, docs, **options).where("taken > 0").select(F.struct("doc_id", "size", "taken").alias(name))
-    size, words_taken = F.col(name)["size"], F.col(name)["taken"]
-    rows = docs.join(taken, F.col("doc_id") == F.col(name)["doc_id"])
+    numbered = stage(spark, docs.withColumn(name, F.monotonically_increasing_id()), "source_mix", "numbered")
+    taken = mix_sources(spark, numbered, **options, carry=(name,)).where("taken > 0")
+    taken = taken.select(F.col(name), F.struct("size", "taken").alias(name + "plan"))
+    size, words_taken = F.col(name + "plan")["size"], F.col(name + "plan")["taken"]
+    rows = numbered.join(taken, name)
     copies = F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(words_taken / size)))
     rows = rows.withColumn(name + "copy", copies)
     left = (words_taken - (F.col(name + "copy") - 1) * size).cast("int")

@@ -126,6 +126,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def once_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """One row of each doc_id, that with the lowest hash of its text; rows without a doc_id stay."""
+    name = "row" + "_" * max(map(len, docs.columns), default=0)  # no column of docs is called so
+    numbered = stage(spark, docs.withColumn(name, F.monotonically_increasing_id()), "once_each")
+    order = F.struct(F.xxhash64("text"), F.col(name).alias("row"))
+    repeated = numbered.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(order)["row"].alias(name + "first"), F.count("*").alias("n"))
+    repeated = stage(spark, repeated.where("n > 1").drop("n"), "once_each", "repeated")  # Spark sees its size and picks the join
+    rows = numbered.join(repeated, "doc_id", "left")
+    return rows.where(F.col(name + "first").isNull() | (F.col(name) == F.col(name + "first"))).select(*docs.columns)
+
+
 def confirm(spark: SparkSession, docs: DataFrame, crowds: DataFrame, size: int, percent: int) -> DataFrame:
     """Confirmed links (a, b) among documents of one crowd, as each one's smallest reachable id."""
     crowds = stage(spark, crowds, "near_duplicates", "crowds")

@@ -105,6 +105,20 @@ def test_mix_meets_each_target(spark, docs):
     assert mixed.columns == docs.columns and sum(len(words(r.text)) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_mix_takes_repeated_and_unnamed_rows_as_planned(spark):
+    table = [(i, prose(i or k, 50), "en", f"s{k % 2}", *[None] * 3) for k, i in enumerate([1, 2, 3, 3, 3, 4, None, None])]
+    docs = spark.createDataFrame(table, DOCS)
+    planned = Counter()
+    for r in mixing.mix_sources(spark, docs).collect():
+        planned[r.doc_id] += r.taken
+    mixed = Counter()
+    for r in mixing.take_mixed(spark, docs).collect():
+        mixed[r.doc_id] += len(words(r.text))
+    assert mixed == +planned and mixed[None] > 0
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns and Counter(r.doc_id for r in kept.collect()) == {1: 1, 2: 1, 3: 1, 4: 1, None: 2}
+
+
 def test_shares_rise_to_one_level(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), (None, 90)], "source string, source_size long")
     assert {r.source: round(r.target, 6) for r in mixing.source_targets(sizes).collect()} == {"a": 42.5, "b": 30.0, None: 127.5}
