@@ -65,23 +65,27 @@ def phrase_counts(spark: SparkSession, dictionary: DataFrame, least: int) -> Dat
     """Every phrase of up to four words that occurs ``least`` times or more: lang, phrase, words, f.
 
     Each word of a chunk starts a window of four words; a phrase occurs as often as windows begin
-    with it.  Windows meet by their first two words, so one shuffle and one sort serve phrases of
-    two, three and four words, and rare pairs drop out before their longer phrases are counted.
+    with it.  Windows meet by their first two words, so one shuffle serves phrases of two, three
+    and four words, and rare pairs drop out before their longer phrases are counted.
     """
     words = dictionary.select("lang", "times", "starts", F.split("chunk", " ").alias("words"))
     single = words.select("lang", F.explode(F.slice("words", 1, F.col("starts"))).alias("phrase"), "times")
     single = single.groupBy("lang", "phrase").agg(F.sum("times").alias("f")).where(F.col("f") >= least)
-    at = lambda place: F.get("words", place)
-    window = F.transform(F.sequence(F.lit(0), F.least("starts", F.size("words") - 1) - 1), lambda i: F.struct(
-        F.concat(at(i), F.lit(" "), at(i + 1), F.lit("\t"), "lang").alias("pair"),
-        at(i + 2).alias("third"), at(i + 3).alias("fourth")))
-    windows = words.where("size(words) > 1").select("times", F.inline(window))
-    for name, keys in (("f2", ["pair"]), ("f3", ["pair", "third"]), ("f4", ["pair", "third", "fourth"])):
-        windows = windows.withColumn(name, F.sum("times").over(Window.partitionBy(*keys)))
-        windows = windows.where("f2 >= %d" % least) if name == "f2" else windows
-    pair = F.split("pair", "\t", 2)
-    phrase = lambda words, f, *parts: F.struct(F.concat(pair[0], *(F.concat(F.lit(" "), part) for part in parts)).alias("phrase"), F.lit(words).alias("words"), F.col(f).alias("f"))
-    found = windows.select(pair[1].alias("lang"), F.inline(F.array(phrase(2, "f2"), phrase(3, "f3", "third"), phrase(4, "f4", "third", "fourth"))))
+    # A window travels as one string, its words and the language between tabs, which no word holds.
+    padded = F.concat("words", F.array(F.lit(""), F.lit("")))
+    window = F.explode(F.transform(F.sequence(F.lit(1), F.least("starts", F.size("words") - 1)),
+                                   lambda i: F.concat(F.array_join(F.slice(padded, i, LONGEST), "\t"), F.lit("\t"), "lang")))
+    windows = words.where("size(words) > 1").select("times", window.alias("window"))
+    pair, parts = F.substring_index("window", "\t", 2), F.split("window", "\t", LONGEST + 1)
+    lang = parts[LONGEST]
+    windows = windows.repartition(pair).select("times", "window", pair.alias("pair"))
+    within = lambda *keys: F.sum("times").over(Window.partitionBy("pair", *keys))
+    windows = windows.withColumn("all", within()).where(F.col("all") >= least).drop("all")  # of all languages
+    windows = windows.select("times", "pair", lang.alias("lang"), parts[2].alias("third"), parts[3].alias("fourth"))
+    windows = windows.withColumn("f2", within("lang")).withColumn("f3", within("lang", "third")).withColumn("f4", within("lang", "third", "fourth"))
+    phrase = lambda words, *parts: F.struct(F.when(F.col(parts[-1]) != "", F.translate(F.concat_ws(" ", *parts), "\t", " ")).alias("phrase"),
+                                            F.lit(words).alias("words"), F.col(f"f{words}").alias("f"))
+    found = windows.select("lang", F.inline(F.array(phrase(2, "pair"), phrase(3, "pair", "third"), phrase(4, "pair", "third", "fourth"))))
     found = found.where(F.col("phrase").isNotNull() & (F.col("f") >= least)).distinct()
     return found.unionByName(single.withColumn("words", F.lit(1)))
 
