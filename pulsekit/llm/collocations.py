@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -18,70 +19,91 @@ from pulsekit.sources.tables import read_table
 LONGEST = 4
 #: About one word in so many ends a chunk.
 CHUNK_WORDS = 16
+#: Rows that a task holds before it passes them on.
+ROWS = 100_000
 _PIECE = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 _WORD = re.compile(rb"[^\x20\x09]+")
 BIG = "decimal(38,0)"
 
 
-def chunks(text: bytes) -> Iterator[tuple[bytes, int]]:
-    """(words joined by spaces, number of phrases that start in it) of each chunk of a text.
+def chunks(text: bytes) -> Iterator[bytes]:
+    """Chunks of a text: its words joined by spaces, then a tab and up to three words of the next chunk.
 
     Pieces between punctuation are cut after words that their own content picks, so equal
-    passages fall into equal chunks wherever they stand.  A chunk goes on for as many words as a
-    phrase that starts at its last word needs; phrases that start there belong to the next chunk.
+    passages fall into equal chunks wherever they stand.  The words after the tab end phrases
+    that start in the chunk; phrases that start with them belong to the next chunk.
     """
     for piece in _PIECE.split(text.lower()):  # bytes: lower() changes A-Z alone
         words, start = _WORD.findall(piece), 0
         for place, word in enumerate(words, 1):
             if place == len(words) or (place - start >= LONGEST and crc32(word) % CHUNK_WORDS == 0):
-                yield b" ".join(words[start : place + LONGEST - 1]), place - start
+                yield b" ".join(words[start:place]) + b"\t" + b" ".join(words[place : place + LONGEST - 1])
                 start = place
 
 
 def chunk_dictionary(docs: DataFrame) -> DataFrame:
-    """Distinct chunks per language with their number of occurrences: lang, chunk, starts, times."""
+    """Distinct chunks per language with their number of occurrences: lang, chunk, times."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, found, starts = [], [], []
+            langs, found = [], []
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                for chunk, n in chunks(text.as_buffer().to_pybytes() if text.is_valid else b""):
+                for chunk in chunks(text.as_buffer().to_pybytes() if text.is_valid else b""):
                     langs.append(lang)
                     found.append(chunk)
-                    starts.append(n)
-                if len(found) >= 100_000:
-                    yield table(langs, found, starts)
-                    langs, found, starts = [], [], []
-            yield table(langs, found, starts)
+                if len(found) >= ROWS:
+                    yield _batch(lang=langs, chunk=found)
+                    langs, found = [], []
+            yield _batch(lang=langs, chunk=found)
 
-    def table(langs: list, found: list, starts: list) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(found, pa.binary()).cast(pa.string()), pa.array(starts, pa.int32())], ["lang", "chunk", "starts"])
+    pieces = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(run, "lang string, chunk string")
+    return pieces.groupBy("lang", "chunk").agg(F.count("*").alias("times"))
 
-    pieces = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(run, "lang string, chunk string, starts int")
-    return pieces.groupBy("lang", "chunk", "starts").agg(F.count("*").alias("times"))
 
+def _batch(**columns: list) -> pa.RecordBatch:
+    arrays = [pa.array(values, pa.int64() if name == "times" else pa.string()) for name, values in columns.items()]
+    return pa.RecordBatch.from_arrays(arrays, list(columns))
 
-def phrase_counts(spark: SparkSession, dictionary: DataFrame, least: int) -> DataFrame:
+
+def windows_of(dictionary: DataFrame) -> DataFrame:
+    """How often four words follow one another: window, times.
+
+    A window is one string, its words and the language between tabs, which no word holds; at the
+    end of a piece the third and fourth word may be empty.  Equal windows of a task are added up.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
+        for batch in batches:
+            for lang, chunk, times in zip(*(column.to_pylist() for column in batch.columns)):
+                own, following = chunk.split("\t")
+                words = own.split(" ")
+                starts = len(words) if following else len(words) - 1
+                words += [*(following.split(" ") if following else ()), "", ""]
+                for i in range(starts):
+                    counts["\t".join((*words[i : i + LONGEST], lang))] += times
+                if len(counts) >= ROWS:
+                    yield _batch(window=list(counts), times=list(counts.values()))
+                    counts.clear()
+        yield _batch(window=list(counts), times=list(counts.values()))
+
+    return dictionary.select("lang", "chunk", "times").mapInArrow(run, "window string, times long")
+
+
+def phrase_counts(dictionary: DataFrame, least: int) -> DataFrame:
     """Every phrase of up to four words that occurs ``least`` times or more: lang, phrase, words, f.
 
-    Each word of a chunk starts a window of four words; a phrase occurs as often as windows begin
-    with it.  Windows meet by their first two words, so one shuffle serves phrases of two, three
-    and four words, and rare pairs drop out before their longer phrases are counted.
+    A phrase occurs as often as windows begin with it.  Windows meet by their first two words, so
+    one shuffle serves phrases of two, three and four words, and rare pairs drop out before
+    their longer phrases are counted.
     """
-    words = dictionary.select("lang", "times", "starts", F.split("chunk", " ").alias("words"))
-    single = words.select("lang", F.explode(F.slice("words", 1, F.col("starts"))).alias("phrase"), "times")
+    single = dictionary.select("lang", F.explode(F.split(F.substring_index("chunk", "\t", 1), " ")).alias("phrase"), "times")
     single = single.groupBy("lang", "phrase").agg(F.sum("times").alias("f")).where(F.col("f") >= least)
-    # A window travels as one string, its words and the language between tabs, which no word holds.
-    padded = F.concat("words", F.array(F.lit(""), F.lit("")))
-    window = F.explode(F.transform(F.sequence(F.lit(1), F.least("starts", F.size("words") - 1)),
-                                   lambda i: F.concat(F.array_join(F.slice(padded, i, LONGEST), "\t"), F.lit("\t"), "lang")))
-    windows = words.where("size(words) > 1").select("times", window.alias("window"))
     pair, parts = F.substring_index("window", "\t", 2), F.split("window", "\t", LONGEST + 1)
-    lang = parts[LONGEST]
-    windows = windows.repartition(pair).select("times", "window", pair.alias("pair"))
+    windows = windows_of(dictionary).repartition(pair).select("times", "window", pair.alias("pair"))
     within = lambda *keys: F.sum("times").over(Window.partitionBy("pair", *keys))
     windows = windows.withColumn("all", within()).where(F.col("all") >= least).drop("all")  # of all languages
-    windows = windows.select("times", "pair", lang.alias("lang"), parts[2].alias("third"), parts[3].alias("fourth"))
+    windows = windows.select("times", "pair", parts[LONGEST].alias("lang"), parts[2].alias("third"), parts[3].alias("fourth"))
     windows = windows.withColumn("f2", within("lang")).withColumn("f3", within("lang", "third")).withColumn("f4", within("lang", "third", "fourth"))
     phrase = lambda words, *parts: F.struct(F.when(F.col(parts[-1]) != "", F.translate(F.concat_ws(" ", *parts), "\t", " ")).alias("phrase"),
                                             F.lit(words).alias("words"), F.col(f"f{words}").alias("f"))
@@ -106,8 +128,8 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 30, top: int
     """
     ship_package()
     dictionary = stage(spark, chunk_dictionary(docs), "collocations", "chunks")
-    totals = dictionary.groupBy("lang").agg(F.sum(F.col("starts") * F.col("times")).alias("n"))
-    counts = stage(spark, phrase_counts(spark, dictionary, least), "collocations", "phrases")
+    totals = dictionary.groupBy("lang").agg(F.sum(F.size(F.split(F.substring_index("chunk", "\t", 1), " ")) * F.col("times")).alias("n"))
+    counts = stage(spark, phrase_counts(dictionary, least), "collocations", "phrases")
     phrases = counts.where("words > 1")
 
     inner = F.explode(F.flatten(F.transform(F.sequence(F.lit(2), F.col("words") - 1), lambda length: F.transform(

@@ -66,7 +66,7 @@ def test_without_rows_or_frequent_phrases(spark):
 def test_chunks_hold_every_phrase_once():
     words = [str(i * i % 97) for i in range(3000)]
     got = Counter()
-    for chunk, starts in collocations.chunks(" ".join(words).encode()):
-        parts = chunk.decode().split(" ")
-        got.update(tuple(parts[i:i + 4]) for i in range(starts))
+    for chunk in collocations.chunks(" ".join(words).encode()):
+        own, following = (part.split() for part in chunk.decode().split("\t"))
+        got.update(tuple((own + following)[i:i + 4]) for i in range(len(own)))
     assert got == Counter(tuple(words[i:i + 4]) for i in range(len(words)))
