@@ -18,9 +18,9 @@ from pulsekit.sources.tables import read_table
 #: Longest phrase, in words.
 LONGEST = 4
 #: About one word in so many ends a chunk.
-CHUNK_WORDS = 16
-#: Rows that a task holds before it passes them on.
-ROWS = 100_000
+CHUNK_WORDS = 32
+#: Chunks, and different windows, that a task holds before it passes them on.
+ROWS, WINDOWS = 100_000, 250_000
 _PIECE = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 _WORD = re.compile(rb"[^\x20\x09]+")
 BIG = "decimal(38,0)"
@@ -82,10 +82,14 @@ def windows_of(dictionary: DataFrame) -> DataFrame:
                 words += [*(following.split(" ") if following else ()), "", ""]
                 for i in range(starts):
                     counts["\t".join((*words[i : i + LONGEST], lang))] += times
-                if len(counts) >= ROWS:
-                    yield _batch(window=list(counts), times=list(counts.values()))
+                if len(counts) >= WINDOWS:
+                    yield in_order(counts)
                     counts.clear()
-        yield _batch(window=list(counts), times=list(counts.values()))
+        yield in_order(counts)
+
+    def in_order(counts: Counter) -> pa.RecordBatch:  # neighbours share their first words, so the shuffle compresses better
+        found = sorted(counts)
+        return _batch(window=found, times=[counts[window] for window in found])
 
     return dictionary.select("lang", "chunk", "times").mapInArrow(run, "window string, times long")
 
