@@ -38,7 +38,7 @@ def dictionaries(spark: SparkSession, docs: DataFrame, learn: Column) -> dict[st
     chosen = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
     middle = F.greatest(F.lit(1), ((F.length("text") - SLICE_CHARS) / 2).cast("int"))
     slices = known.select("lang", F.trim(letters_only(F.substring("text", middle, F.lit(SLICE_CHARS)))).alias("slice"))
-    slices = slices.where("slice <> ''").distinct().withColumn("order", F.xxhash64("slice"))
+    slices = stage(spark, slices.where("slice <> ''").distinct(), "languages", "texts").withColumn("order", F.xxhash64("slice"))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("order", "slice"))
     slices = stage(spark, slices.withColumn("place", first).where(F.col("place") <= SLICES), "languages", "slices")
     joined = slices.groupBy("lang").agg(F.array_join(F.array_sort(F.collect_list("slice")), " ").alias("content"))
