@@ -15,7 +15,7 @@ from pulsekit.session import ship_package
 from pulsekit.sources.tables import read_table
 
 #: Texts are counted and scored in blocks of about this many bytes.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Weight of the word model inside the bigram model, as a number of sightings.
 PRIOR = 200.0
 #: The walk takes texts in pieces of so many tokens, all pieces side by side.
