@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsekit.operators.asof import latest_as_of
 from pulsekit.operators.cdc import (binlog_row_json, cdc_normalize as normalize, changes_of, key_touches,
                                     latest_per_key, live_rows, retract_stream, version_history)
 from pulsekit.operators.cdc_state import merge_state_version
+from pulsekit.plans.common import PARSED_EVENTS_CTE, events
 from pulsekit.session import apply_conf, work_dir
 from pulsekit.sources.tables import read_table
 
@@ -98,6 +100,52 @@ v AS (SELECT *, lead(seq) OVER w AS to_seq, lead(ms) OVER w AS to_ms FROM tch JO
 SELECT id, name, address, seq AS from_seq, to_seq, ms AS from_ms, to_ms FROM v WHERE NOT deleted"""
 
 
+def capture_gap_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each change of the user table beside the row as earlier changes left it; inconsistent ones point to lost changes."""
+    changes, written = _user_changes(spark, base_dir), F.col("op").isin("READ", "CREATE")
+    rows = changes.select("seq", "op", F.when(written, F.col("after")["id"]).otherwise(F.col("before")["id"]).alias("id"),
+                          F.struct(*(F.col("before")[c].alias(c) for c in USER_COLS)).alias("claimed"))
+    touches = key_touches(changes, "id", USER_COLS).withColumnRenamed("seq", "prior_seq")
+    found = latest_as_of(rows, "seq", touches, "prior_seq", "prior_seq", "id", ["deleted", *USER_COLS], stretch=65536, before=True)
+    live = ~F.coalesce("deleted", F.lit(True))
+    found = found.select("seq", "op", "id", "claimed", *(F.when(live, F.col(c)).alias(c) for c in ("prior_seq", *USER_COLS)))
+    same = F.col("prior_seq").isNotNull() & F.col("claimed").eqNullSafe(F.struct(*USER_COLS))
+    return found.select("seq", "op", "id", "prior_seq", *USER_COLS, F.when(written, F.col("prior_seq").isNull()).otherwise(same).alias("consistent"))
+
+
+CAPTURE_GAP_AUDIT_SQL = f"""
+WITH {_USER_CHANGES_CTE},
+c AS (SELECT seq, op, before, CASE WHEN op IN ('READ', 'CREATE') THEN after['id'] ELSE before['id'] END AS id FROM uc),
+p AS (SELECT c.*, CASE WHEN NOT t.deleted THEN t.seq END AS prior_seq, CASE WHEN NOT t.deleted THEN t.name END AS name,
+             CASE WHEN NOT t.deleted THEN t.address END AS address
+      FROM c ASOF LEFT JOIN (SELECT * FROM tch WHERE id IS NOT NULL) t ON c.id = t.id AND c.seq > t.seq)
+SELECT seq, op, id, prior_seq, name, address,
+       CASE WHEN op IN ('READ', 'CREATE') THEN prior_seq IS NULL
+            ELSE prior_seq IS NOT NULL AND before['name'] IS NOT DISTINCT FROM name AND before['address'] IS NOT DISTINCT FROM address
+       END AS consistent FROM p"""
+
+
+def event_user_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every app event with its user's name and address as they stood at the time of the event."""
+    apply_conf(spark)
+    changes = changes_of(normalize(read_table(spark, base_dir, "cdc_records"), changed_ms="ms"), [USER_DB], [USER_TABLE])
+    touches = key_touches(changes, "id", USER_COLS, keep=["ms"]).withColumnsRenamed({"id": "uid", "seq": "user_seq"})
+    found = latest_as_of(events(spark, base_dir).select("id", "uid", "time"), "time", touches, "ms", "user_seq", "uid", ["deleted", *USER_COLS], stretch=3_600_000)
+    live = ~F.coalesce("deleted", F.lit(True))
+    return found.select("id", "uid", "time", *(F.when(live, F.col(c)).alias(c) for c in (*USER_COLS, "user_seq")))
+
+
+EVENT_USER_PROFILE_SQL = f"""
+WITH {PARSED_EVENTS_CTE}, {_USER_CHANGES_CTE},
+ms AS (SELECT seq, any_value(CAST(j->'source'->>'ts_ms' AS BIGINT)) AS ms FROM raw GROUP BY seq),
+t AS (SELECT * FROM tch JOIN ms USING (seq)),
+e AS (SELECT id, uid, time, row_number() OVER () AS n FROM ev),
+w AS (SELECT e.id, e.uid, e.time, e.n, t.name, t.address, t.seq, t.deleted FROM e LEFT JOIN t ON t.id = e.uid AND t.ms <= e.time
+      QUALIFY row_number() OVER (PARTITION BY e.n ORDER BY t.seq DESC NULLS LAST) = 1)
+SELECT id, uid, time, CASE WHEN NOT deleted THEN name END AS name, CASE WHEN NOT deleted THEN address END AS address,
+       CASE WHEN NOT deleted THEN seq END AS user_seq FROM w"""
+
+
 def cdc_retract_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The user table's changes as retract (step 0) and add (step 1) rows in log order."""
     return retract_stream(_user_changes(spark, base_dir), "id", USER_COLS)
