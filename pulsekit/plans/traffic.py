@@ -8,16 +8,17 @@ Input: ``traffic_lines`` (raw ``yyyyMMddHHmm,domain,traffic`` lines).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pulsekit.operators.accumulate import accumulate, heavy_hitters
 from pulsekit.operators.aggregates import keyed_reduce, keyed_sum
 from pulsekit.operators.ordered import average_every_n, changelog, first_n, running_total
-from pulsekit.operators.parse import reject_traffic_lines
+from pulsekit.operators.parse import reject_traffic_lines, tag_traffic_lines
 from pulsekit.operators.partitioning import route_partitions
 from pulsekit.plans.common import PARSED_TRAFFIC_CTE, traffic
 from pulsekit.plans.outputs import derby_url, write_side_output
-from pulsekit.session import work_dir
+from pulsekit.session import apply_conf, work_dir
 from pulsekit.sinks.files import write_csv_table
 from pulsekit.sources.files import read_csv_table
 from pulsekit.sinks.jdbc import execute_sql, read_jdbc, upsert_jdbc
@@ -212,3 +213,37 @@ SELECT 'pk-traffic' AS hash, domain AS field,
               CAST(length(split_part(a, '.', 1)) - 1 AS VARCHAR)
             ELSE r END AS value
 FROM s"""
+
+
+def daily_top_talkers(spark: SparkSession, base_dir: str, share: float = 0.01, error: float = 0.0005) -> DataFrame:
+    """Domains that carry at least ``share`` of a day's traffic, found in bounded memory (traffic is off by ``error`` of the day's at most)."""
+    apply_conf(spark)
+    rows = tag_traffic_lines(read_table(spark, base_dir, "traffic_lines")).where("parsed AND traffic > 0")
+    rows = rows.select(F.substring("minute", 1, 8).alias("day"), "domain", "traffic")
+    found = accumulate(spark, rows, ["day"], heavy_hitters("domain", "traffic", share, error), "domain string, traffic double, total double")
+    return found.withColumnRenamed("total", "day_traffic")
+
+
+def traffic_spikes(spark: SparkSession, base_dir: str, factor: float = 3.0, hours: int = 24) -> DataFrame:
+    """Hours in which a domain's traffic exceeds ``factor`` times its average over the ``hours`` before."""
+    apply_conf(spark)
+    rows = tag_traffic_lines(read_table(spark, base_dir, "traffic_lines")).where("parsed")
+    minute = F.try_to_timestamp("minute", F.lit("yyyyMMddHHmm"))
+    rows = rows.select("domain", F.substring("minute", 1, 10).alias("hour"), F.floor(F.unix_seconds(minute) / 3600).alias("at"), "traffic")
+    sums = rows.where("at IS NOT NULL").groupBy("domain", "hour", "at").agg(F.sum("traffic").alias("traffic"))
+    by_time = Window.partitionBy("domain").orderBy("at")  # one row an hour, however many lines it had
+    sums = sums.withColumn("baseline", F.sum("traffic").over(by_time.rangeBetween(-hours, -1)) / hours)
+    sums = sums.withColumn("known_for", F.col("at") - F.min("at").over(Window.partitionBy("domain")))
+    return sums.where((F.col("known_for") >= hours) & (F.col("baseline") > 0) & (F.col("traffic") > factor * F.col("baseline"))).select(
+        "domain", "hour", "traffic", "baseline")
+
+
+TRAFFIC_SPIKES_SQL = f"""
+WITH {PARSED_TRAFFIC_CTE},
+h AS (SELECT f[2] AS domain, substr(f[1], 1, 10) AS hour, epoch(date_trunc('hour', try_strptime(f[1], '%Y%m%d%H%M'))) / 3600 AS n,
+             sum(CAST(f[3] AS DOUBLE)) AS traffic
+      FROM tf WHERE len(f) >= 3 AND regexp_full_match(f[1], '[0-9]{{12}}') AND regexp_full_match(f[3], '-?[0-9]+(\\.[0-9]+)?')
+        AND try_strptime(f[1], '%Y%m%d%H%M') IS NOT NULL GROUP BY ALL),
+b AS (SELECT *, sum(traffic) OVER (PARTITION BY domain ORDER BY n RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING) / 24 AS baseline,
+             min(n) OVER (PARTITION BY domain) AS since FROM h)
+SELECT domain, hour, traffic, baseline FROM b WHERE n - since >= 24 AND baseline > 0 AND traffic > 3 * baseline"""

@@ -9,6 +9,8 @@ event-time timers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,9 +29,9 @@ GAP_MS = 1_800_000
 DISORDER_MS = 20_000
 
 
-def start_session_parts(messages: DataFrame, root: str, checkpoint: str, gap_ms: int = GAP_MS,
-                        disorder_ms: int = DISORDER_MS) -> StreamingQuery:
-    """Late rows (id, device, time) to ``root/late``, parts of sessions to ``root/parts``, per batch.
+def start_on_time(messages: DataFrame, root: str, checkpoint: str, columns: list[str], shape: Callable[[DataFrame], DataFrame],
+                  disorder_ms: int = DISORDER_MS) -> StreamingQuery:
+    """Late rows (id, device, time) to ``root/late``, ``shape`` of the others' ``columns`` to ``root/parts``, per batch.
 
     A row is late when its time lies more than ``disorder_ms`` below the largest time that arrived before it.
     """
@@ -37,13 +39,13 @@ def start_session_parts(messages: DataFrame, root: str, checkpoint: str, gap_ms:
         spark = batch.sparkSession
         known = _latest_before(spark, f"{root}/maxtime", batch_id)
         newest = known.first()["max_time"] if known is not None else None
-        rows = parse_app_events(batch, keep=ARRIVAL).select("id", "device", "time", *ARRIVAL)
+        rows = parse_app_events(batch, keep=ARRIVAL).select(*dict.fromkeys(["id", "device", "time", *columns, *ARRIVAL]))
         rows = max_before(rows, ARRIVAL, "time", "_before", record_key=["topic", "partition", "offset"])
         before = F.greatest("_before", F.lit(newest).cast("bigint"))
         late = F.coalesce(F.col("time") < before - disorder_ms, F.lit(False))
-        rows = rows.select("id", "device", "time", late.alias("late")).persist()
-        rows.where("late").drop("late").write.mode("overwrite").parquet(f"{root}/late/batch={batch_id:08d}")
-        session_parts(rows.where("NOT late"), gap_ms).write.mode("overwrite").parquet(f"{root}/parts/batch={batch_id:08d}")
+        rows = rows.select("id", *columns, late.alias("late")).persist()
+        rows.where("late").select("id", "device", "time").write.mode("overwrite").parquet(f"{root}/late/batch={batch_id:08d}")
+        shape(rows.where("NOT late").select(*columns)).write.mode("overwrite").parquet(f"{root}/parts/batch={batch_id:08d}")
         (rows.agg(F.greatest(F.max("time"), F.lit(newest).cast("bigint")).alias("max_time"))
          .write.mode("overwrite").parquet(version_path(f"{root}/maxtime", batch_id + 1)))
         rows.unpersist()
@@ -58,7 +60,7 @@ def run_device_sessions(messages: DataFrame, root: str, checkpoint: str, gap_ms:
     Both queries resume from their own folder under ``checkpoint``.  The second one starts when
     the first has ended, so it never sees a batch that may still be written again.
     """
-    start_session_parts(messages, root, f"{checkpoint}/parts", gap_ms, disorder_ms).awaitTermination()
+    start_on_time(messages, root, f"{checkpoint}/parts", ["device", "time"], lambda rows: session_parts(rows, gap_ms), disorder_ms).awaitTermination()
     parts = file_stream(messages.sparkSession, f"{root}/parts", "device string, start bigint, end bigint, events bigint")
     # A row at the watermark itself would be dropped: stay a second behind the latest row still allowed.
     sessions = span_sessions(parts, gap_ms, f"{disorder_ms + 1000} milliseconds")
