@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pulsekit.functions.text import ctrl_trim, java_split
 
 CORRUPT = "_corrupt_record"
+END = "_end_of_value"
 
 # JSON field name -> output column, in output order.  Field names match exactly.
 APP_EVENT_TEXT_FIELDS = [
@@ -53,11 +54,16 @@ def _once(df: DataFrame, expr: Column, name: str) -> DataFrame:
 
 
 def _parsed(messages: DataFrame, value_col: str) -> DataFrame:
-    # Read as the only element of a list: text after the object, or a second one, then shows.
+    # Read as the first of a list's two elements.  The second one tells the value's hash, which no
+    # value can hold, so text after the object shows, even where it closes the list itself.
     opts = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    listed = F.concat(F.lit("["), F.col(value_col).cast("string"), F.lit("]"))
-    objects = _once(messages, F.from_json(listed, f"array<struct<{RAW_EVENT_SCHEMA.replace(' string', ': string')}>>", opts), "_l")
-    return objects.withColumn("_j", F.when(F.size("_l") == 1, F.get("_l", F.lit(0)))).drop("_l")
+    value = F.col(value_col).cast("string")
+    mark = F.xxhash64(value).cast("string")
+    listed = F.concat(F.lit("["), value, F.lit(f',{{"{END}":"'), mark, F.lit('"}]'))
+    schema = f"array<struct<{RAW_EVENT_SCHEMA.replace(' string', ': string')}, `{END}`: string>>"
+    objects = _once(messages, F.from_json(listed, schema, opts), "_l")
+    whole = (F.size("_l") == 2) & (F.get("_l", F.lit(1))[END] == mark)
+    return objects.withColumn("_j", F.when(whole, F.get("_l", F.lit(0)))).drop("_l")
 
 
 def _is_object(value_col: str) -> Column:

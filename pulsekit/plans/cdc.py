@@ -100,6 +100,11 @@ v AS (SELECT *, lead(seq) OVER w AS to_seq, lead(ms) OVER w AS to_ms FROM tch JO
 SELECT id, name, address, seq AS from_seq, to_seq, ms AS from_ms, to_ms FROM v WHERE NOT deleted"""
 
 
+def user_touches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every change of the user table as the rows that it writes and deletes."""
+    return key_touches(_user_changes(spark, base_dir), "id", USER_COLS)
+
+
 def capture_gap_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each change of the user table beside the row as earlier changes left it; inconsistent ones point to lost changes."""
     changes, written = _user_changes(spark, base_dir), F.col("op").isin("READ", "CREATE")

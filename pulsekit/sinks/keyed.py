@@ -25,6 +25,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` has been written to its end."""
+    fs, _, jvm = _fs(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+
+
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Published versions (folders ``vNNNNNNNN`` holding ``_SUCCESS``) on any Hadoop file system."""
     fs, p, jvm = _fs(spark, path)

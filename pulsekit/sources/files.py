@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +19,11 @@ def read_lines_recursive(spark: SparkSession, root: str) -> DataFrame:
     df = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(root)
     # The scan reports percent-encoded URIs, in which a plus sign stands for itself.
     file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    # The scan reports absolute URIs; strip everything up to the root folder's name.
-    root_name = root.rstrip("/").split("/")[-1]
-    rel = F.regexp_extract(file_path, f"(?s)/{re.escape(root_name)}/(.*)", 1)
+    # The scan reports absolute URIs; leave out the scheme, the host and the root's own full path.
+    full = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    full = full.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(full).toUri().getPath()
+    absolute = F.regexp_replace(file_path, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?(?=/)", "")
+    rel = F.substring(absolute, len(full.rstrip("/")) + 2, 1 << 30)
     return df.select(rel.alias("path"), F.col("value").alias("line"))
 
 
