@@ -115,14 +115,14 @@ def fit(sample: pa.Table) -> bytes:
     return machine.dump()
 
 
-def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """Chance that each whole text is of good quality: doc_id and score, 0 to 1.
 
-    ``labels`` has doc_id and label.  Words, structure and n_chars are the inputs, nothing else.
+    ``labels`` has doc_id and label, for the texts of ``labelled`` (default: ``docs``).  Words, structure and n_chars are the inputs, nothing else.
     Null texts count as empty and get a score too; repeated rows are scored each.
     """
     ship_package()
-    model = spark.sparkContext.broadcast(learn(spark, docs, labels, SAMPLE, fit))  # of fixed size
+    model = spark.sparkContext.broadcast(learn(spark, docs if labelled is None else labelled, labels, SAMPLE, fit))  # of fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = FactorisationMachine.load(model.value)

@@ -73,21 +73,23 @@ def segments(places: list[int], scores: list[float]) -> list[tuple[int, int, flo
     ``places`` are the tokens with a positive score; each token between takes ``DRIFT``.  A
     candidate joins earlier ones as long as that raises the score, so none can be extended.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before it, sum at its end
+    # First and last token, the sums before the candidate and at its end, and the nearest earlier candidate
+    # that starts from a lower sum.  Following these leaps over all others, so each is passed once.
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for place, score in zip(places, scores):
         total -= DRIFT * (place - last - 1)
         left, first, total, last = total, place, total + score, place
-        while found:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= left:
-                k -= 1
-            if k < 0 or found[k][3] >= total:
+        while True:
+            lower = len(found) - 1
+            while lower >= 0 and found[lower][2] >= left:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= total:
                 break
-            first, left = found[k][0], found[k][2]
-            del found[k:]
-        found.append((first, place, left, total))
-    return [(first, end, right - left) for first, end, left, right in found]
+            first, left = found[lower][0], found[lower][2]
+            del found[lower:]
+        found.append((first, place, left, total, lower))
+    return [(first, end, right - left) for first, end, left, right, _ in found]
 
 
 def passages(words: Words, tokens: TokenScores) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
