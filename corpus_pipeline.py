@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,30 +12,37 @@ from pulsekit.plans.outputs import stage
 from pulsekit.sources.tables import read_table, table_path
 
 
-def _passed(spark: SparkSession, docs: DataFrame, verdicts: DataFrame, kept: str) -> DataFrame:
-    """``docs`` without those whose verdict isn't ``kept``.
+def _judged(spark: SparkSession, docs: DataFrame, judge: Callable[[DataFrame], DataFrame], kept: str) -> DataFrame:
+    """``docs`` without the rows whose verdict isn't ``kept``.
 
-    Verdicts are written first: Spark then knows the size of the rejected ids and picks the join.
+    ``judge`` sees each row under a number of its own as doc_id, so rows with a null or repeated
+    doc_id are judged one by one.  Verdicts are written first: Spark then knows the size of the
+    rejected numbers and picks the join.
     """
-    rejected = stage(spark, verdicts, "corpus", "verdicts").where(f"NOT ({kept})").select("doc_id")
-    return docs.join(stage(spark, rejected, "corpus", "rejected"), "doc_id", "left_anti").select(*docs.columns)
+    number = "number" + "_" * max(map(len, docs.columns), default=0)  # no column of docs is called so
+    numbered = stage(spark, docs.withColumn(number, F.monotonically_increasing_id()), "corpus", "numbered")
+    verdicts = stage(spark, judge(numbered.withColumn("doc_id", F.col(number)).drop(number)), "corpus", "verdicts")
+    rejected = stage(spark, verdicts.where(f"NOT ({kept})").select(F.col("doc_id").alias(number)), "corpus", "rejected")
+    return numbered.join(rejected, number, "left_anti").select(*docs.columns)
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop texts that fail the quality rules."""
-    return _passed(spark, docs, rules.judge(spark, docs), "kept")
+    return _judged(spark, docs, lambda rows: rules.judge(spark, rows), "kept")
 
 
 def apply_classifier(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop texts that the quality classifier scores below 0.3."""
     labels = read_table(spark, base_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    return _passed(spark, docs, factorisation.score_quality(spark, docs, labels), "score >= 0.3")
+    return _judged(spark, docs, lambda rows: factorisation.score_quality(spark, rows, labels, labelled=docs), "score >= 0.3")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one row of each document."""
     docs = stage(spark, neardup.once_each(spark, docs), "corpus", "once_each")
-    return _passed(spark, docs, neardup.near_duplicates(spark, docs), "kept")
+    groups = stage(spark, neardup.near_duplicates(spark, docs), "corpus", "verdicts")
+    rejected = stage(spark, groups.where("NOT kept").select("doc_id"), "corpus", "rejected")
+    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
