@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -19,8 +18,8 @@ from pulsekit.sources.tables import read_table
 LONGEST = 4
 #: About one word in so many ends a chunk.
 CHUNK_WORDS = 32
-#: Chunks, and different windows, that a task holds before it passes them on.
-ROWS, WINDOWS = 100_000, 250_000
+#: Chunks, or different windows, that a task holds before it passes them on.
+ROWS = 100_000
 _PIECE = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 _WORD = re.compile(rb"[^\x20\x09]+")
 BIG = "decimal(38,0)"
@@ -73,23 +72,24 @@ def windows_of(dictionary: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
+        counts: dict[str, int] = {}
         for batch in batches:
             for lang, chunk, times in zip(*(column.to_pylist() for column in batch.columns)):
                 own, following = chunk.split("\t")
                 words = own.split(" ")
                 starts = len(words) if following else len(words) - 1
                 words += [*(following.split(" ") if following else ()), "", ""]
-                for i in range(starts):
-                    counts["\t".join((*words[i : i + LONGEST], lang))] += times
-                if len(counts) >= WINDOWS:
+                for one, two, three, four in zip(words[:starts], words[1:], words[2:], words[3:] + [""]):
+                    window = f"{one}\t{two}\t{three}\t{four}\t{lang}"
+                    counts[window] = counts.get(window, 0) + times
+                if len(counts) >= ROWS:
                     yield in_order(counts)
-                    counts.clear()
+                    counts = {}
         yield in_order(counts)
 
-    def in_order(counts: Counter) -> pa.RecordBatch:  # neighbours share their first words, so the shuffle compresses better
+    def in_order(counts: dict[str, int]) -> pa.RecordBatch:  # neighbours share their first words, so the shuffle compresses better
         found = sorted(counts)
-        return _batch(window=found, times=[counts[window] for window in found])
+        return _batch(window=found, times=list(map(counts.get, found)))
 
     return dictionary.select("lang", "chunk", "times").mapInArrow(run, "window string, times long")
 
