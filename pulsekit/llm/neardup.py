@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekit.llm.components import components
@@ -19,11 +19,17 @@ from pulsekit.sources.tables import read_table
 #: four minima from 28 minima, where separate tables would take 196.  Sets with a similarity of 0.8
 #: share a table with a probability of 0.998, of 0.85 with 0.9998.
 BANDS, PER_BAND = 7, 2
-#: Candidates that hang together are compared in one place, up to so many; larger groups in pairs of blocks.
+#: Documents that may be linked are compared in one place, up to so many; larger groups in pairs of blocks.
 BLOCK = 1024
+#: A signature splits the range of shingle hashes into so many bins and keeps, for each, whether a
+#: shingle lies there and one bit of the lowest one.  Its estimate of a similarity of 0.8 errs by 0.03.
+BINS = 512
+#: Candidates with a lower estimate aren't linked: 0.8 is eight standard errors away.  Whatever is linked
+#: to a document at ``CLOSE`` or more to another is at least 0.65 like that other one, so it's found there.
+NEAR, CLOSE = 0.55, 0.9
 #: Factors that tell a word's place in a shingle.
 _PLACES = [pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(1, 65)]
-SKETCH = "doc_id long, n_shingles long, set_low long, set_high long, tables array<long>"
+SKETCH = "doc_id long, n_shingles long, set_low long, set_high long, tables array<long>, signature array<long>"
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
@@ -54,8 +60,39 @@ def table_keys(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return np.stack(tables, axis=1), np.add.reduceat(mix(joined, 5), firsts), np.add.reduceat(mix(joined, 6), firsts)
 
 
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """For each nonempty sorted set: its bins with a shingle, then one bit of the lowest shingle in each."""
+    joined, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    place = owner * BINS + (joined >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
+    lowest = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+    flags = np.zeros((2, len(sets) * BINS), bool)
+    flags[0, place[lowest]] = True
+    flags[1, place[lowest]] = joined[lowest] & np.uint64(1)
+    return np.packbits(flags.reshape(2, len(sets), BINS).transpose(1, 0, 2).reshape(len(sets), 2 * BINS), axis=1).view(np.int64)
+
+
+def estimate(a: Column, b: Column) -> Column:
+    """Jaccard similarity by signatures: bins with different shingles still agree in half of their bits."""
+    half = BINS // 64
+    count = lambda part: sum((F.bit_count(part(k)) for k in range(half)), F.lit(0))
+    both = lambda k: a[k].bitwiseAND(b[k])
+    same = count(lambda k: both(k).bitwiseAND(F.bitwise_not(a[half + k].bitwiseXOR(b[half + k]))))
+    return (2 * same - count(both)) / count(lambda k: a[k].bitwiseOR(b[k]))
+
+
+def alike(ids: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The smallest id that each document reaches over estimates of at least ``NEAR``."""
+    filled, odd = np.split(marks.view(np.uint64), 2, axis=1)
+    links = np.empty((len(ids), len(ids)), bool)
+    for k in range(len(ids)):
+        both = filled & filled[k]
+        same = np.bitwise_count(both & ~(odd ^ odd[k])).sum(axis=1, dtype=np.int64)
+        links[k] = 2 * same - np.bitwise_count(both).sum(axis=1) >= NEAR * np.bitwise_count(filled | filled[k]).sum(axis=1)
+    return reachable(ids, links)
+
+
 def sketch(docs: DataFrame, size: int) -> DataFrame:
-    """Set size, checksums and table keys of every document; a text without words has no keys."""
+    """Set size, checksums, table keys and signature of every document; a text without words has no keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,16 +100,29 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
                 sets = shingle_sets(data, offsets, size)
                 counts = np.array([len(s) for s in sets])
                 full, sums, keys = np.flatnonzero(counts), np.zeros((2, len(sets)), np.uint64), np.zeros((0, BANDS * BANDS), np.uint64)
+                marks = np.zeros((0, BINS // 32), np.int64)
                 if len(full):
                     keys, sums[0, full], sums[1, full] = table_keys([sets[i] for i in full])
-                ends = np.cumsum(counts > 0) * BANDS * BANDS
-                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(keys.ravel().view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, len(sets)), pa.array(counts), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)), lists],
-                                                 ["doc_id", "n_shingles", "set_low", "set_high", "tables"])
+                    marks = signatures([sets[i] for i in full])
+                ends = np.r_[0, np.cumsum(counts > 0)]
+                lists = [pa.ListArray.from_arrays(pa.array((ends * x.shape[1]).astype(np.int32)), pa.array(x.ravel().view(np.int64))) for x in (keys, marks)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, len(sets)), pa.array(counts), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)), *lists],
+                                                 ["doc_id", "n_shingles", "set_low", "set_high", "tables", "signature"])
 
     return docs.select("doc_id", "text").mapInArrow(run, SKETCH)
 
 
+def reachable(ids: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """The smallest id that each one reaches over a symmetric matrix of links."""
+    np.fill_diagonal(links, True)
+    reach = ids.copy()
+    while True:  # every round takes the smallest id a step further
+        lower = np.where(links, reach[None, :], np.iinfo(np.int64).max).min(axis=1)
+        if (lower == reach).all():
+            return reach
+        reach = lower
+
+
 def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
     """The smallest id that each document reaches by links, all pairs compared at once.
 
@@ -92,14 +142,15 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
         matrix = np.zeros((len(sets), width), np.float32)
         matrix[owner[order[a:b]], column[order[a:b]] - low] = 1
         shared += matrix @ matrix.T
-    links = 100 * shared >= percent * (counts[:, None] + counts[None, :] - shared)
-    np.fill_diagonal(links, True)
-    reach = ids.copy()
-    while True:  # every round takes the smallest id a step further
-        lower = np.where(links, reach[None, :], np.iinfo(np.int64).max).min(axis=1)
-        if (lower == reach).all():
-            return reach
-        reach = lower
+    return reachable(ids, 100 * shared >= percent * (counts[:, None] + counts[None, :] - shared))
+
+
+def compare_groups(table: pa.Table, compare: Callable[[pa.Table], Callable[[int, int], np.ndarray]]) -> pa.Table:
+    """``compare(table)(first, end)`` of every crowd in a table, as links (a, b)."""
+    table = table.sort_by([("crowd", "ascending"), ("doc_id", "ascending")]).combine_chunks()
+    crowd, reach = table["crowd"].to_numpy(), compare(table)
+    borders = np.flatnonzero(np.r_[True, crowd[1:] != crowd[:-1], True])
+    return pa.table({"a": table["doc_id"].to_numpy(), "b": np.concatenate([reach(a, b) for a, b in zip(borders[:-1], borders[1:])])})
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -107,7 +158,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id reachable by links) and kept
     (whether that is the document itself).  Equal sets are one from the start.  The others meet
-    in tables; those that meet, directly or through others, are compared on whole sets.  Texts
+    in tables, where signatures tell which of them may be linked; only these are compared on whole
+    sets, so texts that share no more than a footer stay apart however many they are.  Texts
     without words are linked with nothing, nor are rows without a doc_id, which stay.
     """
     ship_package()
@@ -116,8 +168,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
     firsts = stage(spark, known.groupBy("set_low", "set_high").agg(F.min("doc_id").alias("first")), "near_duplicates", "firsts")
     keyed = known.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", F.explode("tables").alias("key"))
     lowest = keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.count("*").alias("n")).where("n > 1")
-    met = keyed.join(lowest, "key").where("doc_id <> low").select(F.col("doc_id").alias("a"), F.col("low").alias("b"))
-    links = components(spark, confirm(spark, docs, components(spark, met), size, percent))
+    met = stage(spark, keyed.join(lowest, "key").where("doc_id <> low").select("key", F.col("doc_id").alias("a"), F.col("low").alias("b")), "near_duplicates", "met")
+    links = components(spark, confirm(spark, docs, components(spark, candidates(spark, known, met)), size, percent))
     joined = sketches.join(firsts, ["set_low", "set_high"], "left")
     joined = joined.withColumn("first", F.when(F.col("n_shingles") > 0, F.col("first")))
     joined = joined.join(links.withColumnRenamed("id", "first"), "first", "left")
@@ -137,10 +189,31 @@ def once_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return rows.where(F.col(name + "first").isNull() | (F.col(name) == F.col(name + "first"))).select(*docs.columns)
 
 
-def confirm(spark: SparkSession, docs: DataFrame, crowds: DataFrame, size: int, percent: int) -> DataFrame:
-    """Confirmed links (a, b) among documents of one crowd, as each one's smallest reachable id."""
-    crowds = stage(spark, crowds, "near_duplicates", "crowds")
-    sizes = crowds.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+def candidates(spark: SparkSession, known: DataFrame, met: DataFrame) -> DataFrame:
+    """Pairs (a, b) that may be linked, among documents that met the lowest one of a table's ``key``.
+
+    Each is first compared with that lowest one.  Those close to it need no more, as all that is
+    linked to them is found there too; the others of a key are compared with each other.
+    """
+    marks = known.select("doc_id", "signature")
+    pairs = met.select("a", "b").distinct().join(marks.toDF("a", "mark_a").hint("merge"), "a").join(marks.toDF("b", "mark_b").hint("merge"), "b")
+    pairs = stage(spark, pairs.select("a", "b", estimate(F.col("mark_a"), F.col("mark_b")).alias("likeness")), "near_duplicates", "pairs")
+    apart = met.join(pairs.where(F.col("likeness") < CLOSE), ["a", "b"]).select(F.col("a").alias("id"), F.col("key").alias("component"))
+    cells = in_cells(spark, stage(spark, apart, "near_duplicates", "apart"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        def reach(table: pa.Table) -> Callable[[int, int], np.ndarray]:
+            ids, marks = table["doc_id"].to_numpy(), table["signature"].chunk(0).flatten().to_numpy().reshape(-1, BINS // 32)
+            return lambda a, b: alike(ids[a:b], marks[a:b])
+        return compare_groups(table, reach)
+
+    others = cells.join(marks.hint("merge"), "doc_id").groupBy("place", "large", "i", "j").applyInArrow(compare, "a long, b long")
+    return pairs.where(F.col("likeness") >= NEAR).select("a", "b").unionByName(others.where("a <> b"))
+
+
+def in_cells(spark: SparkSession, crowds: DataFrame) -> DataFrame:
+    """Where the documents of each crowd (id, component) are compared: small crowds share places, blocks of large ones meet in pairs."""
+    sizes = crowds.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     places = max(1, crowds.count() // BLOCK)
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -148,15 +221,19 @@ def confirm(spark: SparkSession, docs: DataFrame, crowds: DataFrame, size: int,
         F.col("id").alias("doc_id"), F.col("component").alias("crowd"),
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(places))).otherwise(F.col("component")).alias("place"),
         (F.col("blocks") > 1).alias("large"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    cells = stage(spark, cells, "near_duplicates", "cells")
+    return stage(spark, cells, "near_duplicates", "cells")
+
+
+def confirm(spark: SparkSession, docs: DataFrame, crowds: DataFrame, size: int, percent: int) -> DataFrame:
+    """Confirmed links (a, b) among documents of one crowd, as each one's smallest reachable id."""
+    cells = in_cells(spark, stage(spark, crowds, "near_duplicates", "crowds"))
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("crowd", "ascending"), ("doc_id", "ascending")]).combine_chunks()
-        sets = [s for _, data, offsets in text_runs(table["text"].chunk(0)) for s in shingle_sets(data, offsets, size)]
-        ids, crowd = table["doc_id"].to_numpy(), table["crowd"].to_numpy()
-        borders = np.flatnonzero(np.r_[True, crowd[1:] != crowd[:-1], True])
-        reach = np.concatenate([linked(ids[a:b], sets[a:b], percent) for a, b in zip(borders[:-1], borders[1:])])
-        return pa.table({"a": ids, "b": reach})
+        def reach(table: pa.Table) -> Callable[[int, int], np.ndarray]:
+            ids = table["doc_id"].to_numpy()
+            sets = [s for _, data, offsets in text_runs(table["text"].chunk(0)) for s in shingle_sets(data, offsets, size)]
+            return lambda a, b: linked(ids[a:b], sets[a:b], percent)
+        return compare_groups(table, reach)
 
     texts = docs.select("doc_id", "text").join(cells.hint("merge"), "doc_id")  # cells grow with the corpus: never broadcast them
     return texts.groupBy("place", "large", "i", "j").applyInArrow(compare, "a long, b long")
