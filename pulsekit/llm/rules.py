@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +26,10 @@ BINS = 24
 LOWER = r"[\p{Ll}\x20\x09-\x0D]+"
 CLASSES = {"upper": r"[^\p{Lu}]+", "digit": r"[^\p{Nd}]+", "stop": r"[^.,;:!?'\"()-]+", "symbol": r"[^#*$%&|<>@^~=+_/\\{}\[\]]+"}
 
-#: Running text as such histograms, fixed so that no input moves them: shares of the classes, and of
-#: the common words by Zipf's law, from 6 % for the first; the last bin has the rest.
-USUAL_CLASSES = (0.03, 0.005, 0.03, 0.001, 0.934)
-USUAL_WORDS = (*(0.06 / k for k in range(1, BINS + 1)), 1 - sum(0.06 / k for k in range(1, BINS + 1)))
+#: Punctuation around a word, which doesn't belong to it.
+MARKS = ".,;:!?\"'()[]«»„“”—–-"
+#: How far a histogram of n words strays from its source by chance: the mean square distance is this over n.
+SCATTER = BINS / (8 * math.log(2))
 
 
 def _with_later(hashes: Column, step: int) -> Column:
@@ -68,16 +71,8 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2))
 
 
-def judge(spark: SparkSession, docs: DataFrame, max_class_distance: float = 0.27, max_word_distance: float = 0.29,
-          min_words: int = 20, min_words_for_words: int = 100) -> DataFrame:
-    """Judge every text: doc_id, base counts, both distances, base_failed and kept.
-
-    A text fails at once with fewer than ``min_words`` words or with over 30 % of its words in
-    repeated windows.  Otherwise it is kept if its character classes, and from
-    ``min_words_for_words`` words on its common words too, lie near those of running text.
-    Languages without known common words, and null ones, are judged by character classes
-    alone.  Null texts have no words and fail; repeated rows are judged each.
-    """
+def histograms(docs: DataFrame) -> DataFrame:
+    """doc_id, lang, base counts, and the shares of character classes and common words of every text."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), text.alias("text"))
     common = F.create_map(*[F.lit(x) for lang, ws in COMMON_WORDS.items() for x in (lang, ws.split())])[F.col("lang")]
@@ -85,7 +80,7 @@ def judge(spark: SparkSession, docs: DataFrame, max_class_distance: float = 0.27
     rest = F.regexp_replace("text", LOWER, "")
     left = lambda rest, others: F.length(F.regexp_replace(rest, others, ""))
     counted_classes = let(rest, lambda r: F.array(*[left(r, p) for p in [*CLASSES.values(), f"[^{SYMBOLS}]+"]]))
-    bins = let(common, lambda c: F.filter(F.transform(ws, lambda w: F.array_position(c, w)), lambda p: p > 0))
+    bins = let(common, lambda c: F.filter(F.transform(ws, lambda w: F.array_position(c, F.lower(F.btrim(w, F.lit(MARKS))))), lambda p: p > 0))
     counted = let(bins, lambda found: F.array(*[F.size(found) - F.size(F.array_remove(found, F.lit(k).cast("long"))) for k in range(1, BINS + 1)]))
     rows = rows.withColumn("words", words(F.col("text"))).withColumn("windows", window_hashes(ws)).withColumn("classes", counted_classes).select(
         "doc_id", "lang", F.size(ws).cast("long").alias("n_words"),
@@ -93,16 +88,49 @@ def judge(spark: SparkSession, docs: DataFrame, max_class_distance: float = 0.27
         repeated_lines(F.col("text")).cast("long").alias("n_dup_lines"), repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
         F.slice("classes", 1, len(CLASSES)).alias("class_counts"), F.coalesce(counted, F.array()).alias("word_counts"))
     other = lambda counts, total: F.array_append(counts, F.greatest(F.lit(0), total - F.aggregate(counts, F.lit(0), lambda a, x: a + x)).cast("int"))
-    rows = rows.withColumn("base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
     rows = rows.withColumn("classes", shares(other(F.col("class_counts"), F.col("word_chars")).cast("array<double>")))
     rows = rows.withColumn("commons", shares(other(F.col("word_counts"), F.col("n_words")).cast("array<double>")))
-    rows = stage(spark, rows.drop("class_counts", "word_counts"), "quality_rules", "histograms")
-    usual = lambda shares: F.array(*map(F.lit, shares))
-    word_distance = F.when(F.col("lang").isin(*COMMON_WORDS), js_distance(F.col("commons"), usual(USUAL_WORDS))).otherwise(0.0)
-    rows = rows.withColumn("class_distance", js_distance(F.col("classes"), usual(USUAL_CLASSES))).withColumn("word_distance", word_distance)
-    near = (F.col("class_distance") <= max_class_distance) & ((F.col("n_words") < min_words_for_words) | (F.col("word_distance") <= max_word_distance))
-    return rows.withColumn("kept", ~F.col("base_failed") & near).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance")
+    return rows.drop("class_counts", "word_counts")
+
+
+def references(spark: SparkSession) -> dict[str, tuple[list[list[float]], list[float]]]:
+    """By language, and for program code: class shares of each sample of running text, and word shares of all.
+
+    The samples (news, a recipe, minutes, a dialogue; two programs) belong to the library, so
+    no input moves them.
+    """
+    samples = [(lang, text) for lang in [*COMMON_WORDS, "code"] for text in
+               (lambda whole: [*whole.split("\n\n\n\n"), whole])((files("pulsekit.llm") / "running_text" / f"{lang}.txt").read_text("utf-8"))]
+    rows = F.array(*[F.struct(F.lit(k).alias("doc_id"), F.lit(lang).alias("lang"), F.lit(text).alias("text")) for k, (lang, text) in enumerate(samples)])
+    found = histograms(spark.range(1).select(F.inline(rows))).orderBy("doc_id").collect()
+    own = {lang: [row for row in found if row.lang == lang] for lang, _ in samples}
+    return {lang: ([list(row.classes) for row in rows[:-1]], list(rows[-1].commons)) for lang, rows in own.items()}
+
+
+def judge(spark: SparkSession, docs: DataFrame, max_class_distance: float = 0.2, max_code_distance: float = 0.15, max_word_distance: float = 0.3,
+          min_words: int = 20, min_words_for_words: int = 100) -> DataFrame:
+    """Judge every text: doc_id, base counts, distances, base_failed and kept.
+
+    A text fails at once with fewer than ``min_words`` words or with over 30 % of its words in
+    repeated windows.  Otherwise it is kept if its character classes lie near those of program
+    code, or near those of some running text of its language and, from ``min_words_for_words``
+    words on, its common words do so too; what a text of its length strays by chance is allowed
+    on top.  Other languages, and null ones, are judged by the character classes of all
+    samples alone.  Null texts have no words and fail; repeated rows are judged each.
+    """
+    known = references(spark)
+    code = known.pop("code")[0]
+    rows = stage(spark, histograms(docs), "quality_rules", "histograms")
+    rows = rows.withColumn("base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
+    nearest = lambda samples: F.array_min(F.array(*[js_distance(F.col("classes"), F.array(*map(F.lit, sample))) for sample in samples]))
+    by_lang = lambda value, other: F.coalesce(*[F.when(F.col("lang") == lang, value(*found)) for lang, found in known.items()], other)
+    rows = rows.withColumn("class_distance", by_lang(lambda samples, _: nearest(samples), nearest([x for samples, _ in known.values() for x in samples])))
+    rows = rows.withColumn("code_distance", nearest(code))
+    rows = rows.withColumn("word_distance", by_lang(lambda _, commons: js_distance(F.col("commons"), F.array(*map(F.lit, commons))), F.lit(0.0)))
+    near_words = F.col("word_distance") * F.col("word_distance") <= max_word_distance**2 + SCATTER / F.col("n_words")
+    near = (F.col("class_distance") <= max_class_distance) & ((F.col("n_words") < min_words_for_words) | near_words)
+    return rows.withColumn("kept", ~F.col("base_failed") & (near | (F.col("code_distance") <= max_code_distance))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "class_distance", "code_distance", "word_distance")
 
 
 def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
