@@ -92,6 +92,15 @@ def parse_app_events(messages: DataFrame, value_col: str = "value", keep: list[s
     return _once(parsed, F.from_json(j["product"], PRODUCT_SCHEMA), "_p").select(*cols)
 
 
+#: Paths of a message's fields that the event parser reads.
+KNOWN_PATHS = [*_RAW_FIELDS, "product.category", "product.name"]
+
+
+def json_objects(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """The records, unchanged, whose value the event parser accepts as a JSON object."""
+    return _parsed(messages, value_col).where(_is_object(value_col)).select(*messages.columns)
+
+
 def tag_app_events(messages: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Every record once, parsed: the event columns, ``keep``, the raw ``value`` and
     ``_ok`` (the value is a JSON object).  One parse serves both the events

@@ -17,7 +17,8 @@ from pulsekit.operators.enrich import enrich_ip
 from pulsekit.operators.firsts import flag_first_seen, flag_first_seen_approx
 from pulsekit.operators.late import split_late
 from pulsekit.operators.ordered import max_before, order_cuts
-from pulsekit.operators.parse import APP_EVENT_COLUMNS, message_id, quarantine_app_events
+from pulsekit.operators.parse import APP_EVENT_COLUMNS, KNOWN_PATHS, json_objects, message_id, quarantine_app_events
+from pulsekit.operators.shapes import count_field_types
 from pulsekit.operators.windows import assign_windows, session_parts, sliding_count, top_n, tumbling_agg, window_top_n
 from pulsekit.plans.common import PARSED_EVENTS_CTE, STARTUP, events, ip_number_sql, startups
 from pulsekit.plans.outputs import reliable_checkpoint, write_side_output
@@ -52,6 +53,34 @@ def app_event_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 APP_EVENT_PARSE_SQL = f"WITH {PARSED_EVENTS_CTE} SELECT {', '.join(APP_EVENT_COLUMNS)} FROM ev"
 
 
+def event_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, the fields and value types that event messages carry, and whether the parser reads them.
+
+    A new or renamed field, or a number that becomes text, shows on the day it first occurs.
+    Redelivered records count once.
+    """
+    records = json_objects(read_table(spark, base_dir, "app_messages", spread=True)).dropDuplicates(["topic", "partition", "offset"])
+    records = records.select(F.date_format("msg_time", "yyyyMMdd").alias("day"), F.col("value").cast("string").alias("value"))
+    return count_field_types(records, "day").withColumn("known", F.col("path").isin(*KNOWN_PATHS))
+
+
+EVENT_SCHEMA_DRIFT_SQL = """
+WITH RECURSIVE m AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", strftime(msg_time, '%Y%m%d') AS day, value::JSON AS j
+  FROM app_messages WHERE json_valid(value) AND json_type(value) = 'OBJECT'),
+f AS (
+  SELECT topic, "partition", "offset", day, k AS path, json_extract(j, '$."' || k || '"') AS j FROM (SELECT *, unnest(json_keys(j)) AS k FROM m)
+  UNION ALL
+  SELECT topic, "partition", "offset", day, path || '.' || k, json_extract(j, '$."' || k || '"')
+  FROM (SELECT *, unnest(json_keys(j)) AS k FROM f WHERE json_type(j) = 'OBJECT'))
+SELECT day, path, CASE json_type(j) WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+         WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS type,
+       count(*) AS messages,
+       path IN ('device', 'deviceType', 'os', 'event', 'net', 'channel', 'uid', 'nu', 'nu2', 'ip', 'time', 'version',
+                'province', 'city', 'product', 'product.category', 'product.name') AS known
+FROM f GROUP BY ALL"""
+
+
 def message_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record with its ``topic_partition_offset`` id and its value as text."""
     return read_table(spark, base_dir, "app_messages").select(

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsekit.functions.text import ctrl_trim
 from pulsekit.functions.timefmt import window_label
 from pulsekit.operators.joins import lookup_join, window_cogroup, window_join
 from pulsekit.operators.windows import tumbling_agg
+from pulsekit.plans.outputs import reliable_checkpoint
 from pulsekit.session import apply_conf, work_dir
 from pulsekit.sinks.keyed import write_documents
 from pulsekit.sources.tables import read_table
@@ -127,3 +129,31 @@ def order_activity_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 ORDER_ACTIVITY_FEED_SQL = """
 SELECT 'order' AS kind, order_id, time, money, NULL::BIGINT AS item_id, NULL::VARCHAR AS sku FROM shop_orders
 UNION ALL SELECT 'item', order_id, time, money, item_id, sku FROM order_items"""
+
+
+def sku_pairs_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of SKUs found in one order, with the orders of each and the lift over chance.
+
+    An order's SKUs meet in an ordinary join on its id, which Spark splits where one id is very
+    common; pairs are counted within each task before they are shuffled.
+    """
+    items = _items(spark, base_dir).select(ctrl_trim("order_id").alias("order_id"), ctrl_trim("sku").alias("sku"))
+    baskets = reliable_checkpoint(spark, items.where("order_id <> '' AND sku IS NOT NULL").distinct())
+    pairs = baskets.withColumnRenamed("sku", "sku_a").join(baskets.withColumnRenamed("sku", "sku_b"), "order_id").where("sku_a < sku_b")
+    pairs = pairs.groupBy("sku_a", "sku_b").agg(F.count("*").alias("orders"))
+    sold = baskets.groupBy("sku").agg(F.count("*").alias("n"))
+    pairs = pairs.join(sold.toDF("sku_a", "orders_a"), "sku_a").join(sold.toDF("sku_b", "orders_b"), "sku_b")
+    everything = baskets.agg(F.countDistinct("order_id").cast("double")).scalar()
+    lift = F.col("orders") * everything / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("sku_a", "sku_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+SKU_PAIRS_BOUGHT_TOGETHER_SQL = r"""
+WITH b AS (
+  SELECT DISTINCT regexp_replace(order_id, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS o, regexp_replace(sku, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS sku
+  FROM order_items WHERE sku IS NOT NULL AND regexp_replace(order_id, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') <> ''),
+s AS (SELECT sku, count(*) AS n FROM b GROUP BY sku)
+SELECT x.sku AS sku_a, y.sku AS sku_b, count(*) AS orders, any_value(sa.n) AS orders_a, any_value(sb.n) AS orders_b,
+       count(*) * (SELECT count(DISTINCT o) FROM b)::DOUBLE / (any_value(sa.n)::DOUBLE * any_value(sb.n)) AS lift
+FROM b x JOIN b y ON x.o = y.o AND x.sku < y.sku JOIN s sa ON sa.sku = x.sku JOIN s sb ON sb.sku = y.sku
+GROUP BY x.sku, y.sku"""
