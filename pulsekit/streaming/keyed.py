@@ -13,10 +13,11 @@ by event-time timers once no row can join them any more.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -31,6 +32,17 @@ def keyed_process(df: DataFrame, keys: list[str], fn: Callable[..., Iterator[pd.
     return df.groupBy(*keys).applyInPandasWithState(fn, output_schema, state_schema, output_mode, timeout)
 
 
+GROUPS = 512
+
+
+def key_group(*keys: str) -> Column:
+    """Number of the group that ``keys`` belong to; fixed, as it names the group's state in checkpoints.
+
+    A call of the user function costs far more than a row, so many small keys share a call and its state.
+    """
+    return F.pmod(F.xxhash64(*keys), F.lit(GROUPS)).cast("int").alias("key_group")
+
+
 SESSION_SCHEMA = "device string, session_start bigint, session_end bigint, events bigint, closed boolean"
 
 
@@ -57,26 +69,36 @@ def span_sessions(parts: DataFrame, gap_ms: int, delay: str) -> DataFrame:
     A pause above ``gap_ms`` parts two sessions.  Every batch emits the sessions that it changed,
     keyed by device and start; where an earlier row moves a start, the old key is emitted once
     more with 0 events.  Sessions stay open to parts up to ``delay`` behind the newest.
+    The devices of one ``key_group`` share a state and a timer, set for the session that closes first.
     """
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = [tuple(s) for s in json.loads(state.get[0])] if state.exists else []
-        new = [] if state.hasTimedOut else [
-            part for pdf in batches for part in zip(*(pdf[c].tolist() for c in ("start", "end", "events")))]
-        now = merge_sessions(before + new, gap_ms)
-        done = [s for s in now if s[1] + gap_ms <= state.getCurrentWatermarkMs()]
-        still_open = now[len(done):]
-        if still_open:
-            state.update((json.dumps(still_open),))
-            state.setTimeoutTimestamp(still_open[0][1] + gap_ms)
+        known = {device: [tuple(s) for s in sessions] for device, sessions in json.loads(state.get[0])} if state.exists else {}
+        new = defaultdict(list)
+        for pdf in () if state.hasTimedOut else batches:
+            for device, *part in zip(*(pdf[c].tolist() for c in ("device", "start", "end", "events"))):
+                new[device].append(tuple(part))
+        watermark, rows, open_sessions = state.getCurrentWatermarkMs(), [], []
+        for device in known.keys() | new.keys():
+            before = known.get(device, [])
+            now = merge_sessions(before + new[device], gap_ms) if device in new else before
+            done = [s for s in now if s[1] + gap_ms <= watermark]
+            still_open = now[len(done):]
+            if still_open:
+                open_sessions.append((device, still_open))
+            rows += [(device, *s, True) for s in done]
+            if device in new:
+                same = set(before)
+                rows += [(device, start, start, 0, True) for start in {s[0] for s in before} - {s[0] for s in now}]
+                rows += [(device, *s, False) for s in still_open if s not in same]
+        if open_sessions:
+            state.update((json.dumps(open_sessions),))
+            state.setTimeoutTimestamp(min(sessions[0][1] for _, sessions in open_sessions) + gap_ms)
         elif state.exists:
             state.remove()
-        moved = {s[0] for s in before} - {s[0] for s in now}
-        rows = ([(key[0], start, start, 0, True) for start in moved] + [(key[0], *s, True) for s in done]
-                + [(key[0], *s, False) for s in still_open if s not in before])
         yield pd.DataFrame(rows, columns=["device", "session_start", "session_end", "events", "closed"])
 
-    timed = parts.select("device", "start", "end", "events", F.timestamp_millis("end").alias("event_ts")).withWatermark("event_ts", delay)
-    return keyed_process(timed, ["device"], step, SESSION_SCHEMA, "sessions string")
+    timed = parts.select(key_group("device"), "device", "start", "end", "events", F.timestamp_millis("end").alias("event_ts")).withWatermark("event_ts", delay)
+    return keyed_process(timed, ["key_group"], step, SESSION_SCHEMA, "sessions string")
 
 
 def first_seen_bloom(events: DataFrame, scope: list[str], id_col: str, order: list[str], out_col: str,

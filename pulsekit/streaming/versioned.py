@@ -18,10 +18,15 @@ def previous(spark: SparkSession, table: str, version: int) -> DataFrame | None:
 
 
 def publish_counts(spark: SparkSession, changed: DataFrame, table: str, keys: list[str], batch_id: int) -> None:
-    """Replace the rows of ``changed``'s keys in the version before ``batch_id + 1`` and publish it."""
+    """Replace the rows of ``changed``'s keys in the version before ``batch_id + 1`` and publish it.
+
+    ``changed`` is kept while it is used twice, so that a stateful batch runs once.
+    """
+    changed = changed.persist()
     prev = previous(spark, table, batch_id + 1)
     merged = changed
     if prev is not None:
         kept = prev.join(changed.select(*keys), [prev[k].eqNullSafe(changed[k]) for k in keys], "left_anti")
         merged = kept.select(*changed.columns).unionByName(changed)
     merged.repartition(*keys).write.mode("overwrite").parquet(version_path(table, batch_id + 1))
+    changed.unpersist()

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pulsekit.operators.enrich import narrowest_block
 from pulsekit.plans import devices
 from pulsekit.plans.common import events
+from pulsekit.sinks.keyed import read_keyed
 from pulsekit.streaming.broker import message_rows, read_settings, topics_of
-from pulsekit.streaming.keyed import merge_sessions
+from pulsekit.streaming.jobs import start_keyed_counts
+from pulsekit.streaming.keyed import GROUPS, device_sessions, merge_sessions
 from pulsekit.streaming.sources import file_stream
 from pulsekit.streaming.traffic import hourly_traffic, start_hourly_traffic
-from sparkcheck import data_dir
+from sparkcheck import data_dir, rows_of_spark
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -85,3 +87,13 @@ def test_arriving_traffic_files(spark, tmp_path):
     got = {(r.hour, r.domain, r.lines, r.traffic) for r in hourly_traffic(spark, root).collect()}
     assert got == {("2031040512", "shop.test", 3, 7.5), ("2031040513", "shop.test", 1, 3.0)}
     assert {r.value for r in spark.read.parquet(root + "/rejects").collect()} == {"bad line", "20310405,shop.test,9"}
+
+
+def test_small_devices_share_the_state_of_sessions(spark, tmp_path):
+    spark.range(1500).selectExpr("IF(id = 0, NULL, 'd' || id) AS device", "id * 1000 AS time").write.parquet(f"{tmp_path}/in")
+    sessions = device_sessions(spark.readStream.schema("device string, time bigint").parquet(f"{tmp_path}/in"))
+    query = start_keyed_counts(sessions, ["device", "session_start"], f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert query.recentProgress[0].stateOperators[0].numRowsTotal <= GROUPS
+    assert rows_of_spark(read_keyed(spark, f"{tmp_path}/out").select("device", "session_start", "session_end", "events")) == {
+        (f"d{i}", i * 1000, i * 1000, 1): 1 for i in range(1, 1500)}
