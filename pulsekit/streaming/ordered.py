@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsekit.operators.ordered import max_before
+from pulsekit.operators.ordered import max_before, order_cuts
 from pulsekit.operators.parse import parse_app_events
 from pulsekit.operators.sequence import match_pairs
 from pulsekit.operators.windows import tumbling_agg, window_start
@@ -43,6 +43,12 @@ def _start(df: DataFrame, process, checkpoint: str, trigger: dict | None) -> Str
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def latest_earlier(batch: DataFrame, rows: DataFrame, out: str) -> DataFrame:
+    """``rows`` parsed from ``batch`` with the largest ``time`` that arrived before each; only the records are read to cut them up."""
+    slices = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max_before(rows, ARRIVAL, "time", out, record_key=ARRIVAL[1:], cuts=order_cuts(batch, ARRIVAL[0], slices))
+
+
 def start_late_split(messages: DataFrame, root: str, checkpoint: str, size_ms: int = 5000,
                      trigger: dict | None = None) -> StreamingQuery:
     """Late rows to ``root/late``, on-time partial counts per (window, event) to ``root/counts``."""
@@ -51,7 +57,7 @@ def start_late_split(messages: DataFrame, root: str, checkpoint: str, size_ms: i
         prev = _latest_before(spark, f"{root}/maxtime", batch_id)
         max0 = prev.first()["max_time"] if prev is not None else None
         ev = parse_app_events(batch, keep=ARRIVAL).select("id", "event", "time", *ARRIVAL)
-        ev = max_before(ev, ARRIVAL, "time", "_mb", record_key=["topic", "partition", "offset"])
+        ev = latest_earlier(batch, ev, "_mb")
         bound = F.greatest(F.col("_mb"), F.lit(max0).cast("bigint")) if max0 is not None else F.col("_mb")
         end = window_start("time", size_ms) + F.lit(size_ms)
         tagged = ev.select("id", "event", "time", F.coalesce(end <= bound, F.lit(False)).alias("late")).cache()

@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsekit.operators.ordered import max_before
 from pulsekit.operators.parse import parse_app_events
 from pulsekit.operators.windows import session_parts
 from pulsekit.sinks.keyed import read_keyed
 from pulsekit.streaming.jobs import start_keyed_counts
 from pulsekit.streaming.keyed import span_sessions
-from pulsekit.streaming.ordered import ARRIVAL, _latest_before, _start
+from pulsekit.streaming.ordered import ARRIVAL, _latest_before, _start, latest_earlier
 from pulsekit.streaming.sources import file_stream
 from pulsekit.streaming.versioned import version_path
 
@@ -40,7 +39,7 @@ def start_on_time(messages: DataFrame, root: str, checkpoint: str, columns: list
         known = _latest_before(spark, f"{root}/maxtime", batch_id)
         newest = known.first()["max_time"] if known is not None else None
         rows = parse_app_events(batch, keep=ARRIVAL).select(*dict.fromkeys(["id", "device", "time", *columns, *ARRIVAL]))
-        rows = max_before(rows, ARRIVAL, "time", "_before", record_key=["topic", "partition", "offset"])
+        rows = latest_earlier(batch, rows, "_before")
         before = F.greatest("_before", F.lit(newest).cast("bigint"))
         late = F.coalesce(F.col("time") < before - disorder_ms, F.lit(False))
         rows = rows.select("id", *columns, late.alias("late")).persist()

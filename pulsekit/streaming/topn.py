@@ -20,13 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsekit.operators.ordered import max_before
 from pulsekit.operators.parse import parse_app_events
 from pulsekit.operators.windows import assign_windows, top_n
+from pulsekit.streaming.ordered import ARRIVAL, latest_earlier
 from pulsekit.streaming.versioned import version_path
 from pulsekit.sinks.keyed import versions
 
-ARRIVAL = ["msg_time", "topic", "partition", "offset"]
 GROUP = ["event", "category"]
 
 
@@ -56,7 +55,7 @@ def start_top_products(messages: DataFrame, root: str, checkpoint: str, size_ms:
         spark = batch.sparkSession
         counts0, max0 = _prev_state(spark, root, batch_id)
         parsed = parse_app_events(batch, keep=ARRIVAL).select(*GROUP, "product", "time", *ARRIVAL).cache()
-        ev = max_before(parsed, ARRIVAL, "time", "_mb", record_key=["topic", "partition", "offset"])
+        ev = latest_earlier(batch, parsed, "_mb")
         bound = F.greatest(F.col("_mb"), F.lit(max0).cast("bigint")) if max0 is not None else F.col("_mb")
         rows = ev.where(~F.col("event").eqNullSafe(F.lit("startup"))
                         & F.col("category").isNotNull() & F.col("product").isNotNull())
