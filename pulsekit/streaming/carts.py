@@ -1,16 +1,17 @@
-"""Alerts on carts left behind: keyed state of several kinds, closed by event-time timers."""
+"""Alerts on carts left behind: keyed state, closed by event-time timers."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
-from pulsekit.session import ship_package
+from pulsekit.streaming.keyed import key_group, keyed_process
 from pulsekit.streaming.sessions import DISORDER_MS, GAP_MS, start_on_time
 from pulsekit.streaming.sources import file_stream
 
@@ -20,76 +21,65 @@ ALERT = "device string, category string, last_time bigint, products bigint"
 END = "end of input"
 
 
-class AbandonedCarts(StatefulProcessor):
-    """The visits of one device to one category.
+def take_events(waiting: list[tuple], cart: set[str], last: int | None, now: int, gap_ms: int) -> tuple[list[tuple], set[str], int | None, list[tuple]]:
+    """Take the events up to ``now`` in order: what still waits, the open visit's cart and last time, and the visits left with a full cart.
 
-    ``waiting`` has the events that an earlier one may still precede.  Once the watermark has passed
-    them they are taken in order: products enter and leave ``cart``, ``last`` moves on, and a
-    pause above ``gap_ms`` ends the visit and empties its state.
+    Nothing earlier than what waits, or than the watermark ``now``, can still come, so a pause
+    above ``gap_ms`` before that ends the visit too.
     """
-
-    def __init__(self, gap_ms: int):
-        self.gap_ms = gap_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.waiting = handle.getListState("waiting", EVENT)
-        self.cart = handle.getMapState("cart", "product string", "since bigint")
-        self.last = handle.getValueState("last", "time bigint")
-
-    def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
-        if key[0] == END:
-            return
-        new = [tuple(row) for batch in rows for row in batch[COLUMNS[2:]].astype(object).where(batch[COLUMNS[2:]].notna(), None).itertuples(index=False)]
-        self.waiting.appendList(new)
-        for time in {row[0] for row in new}:
-            self.handle.registerTimer(time)
-        yield from ()
-
-    def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[pd.DataFrame]:
-        now = timerValues.getCurrentWatermarkInMs()
-        events = sorted(set(self.waiting.get()), key=lambda event: event[:4])  # a copy has the same position
-        due = [event for event in events if event[0] <= now]
-        alerts = []
-        for time, _, _, _, event, product in due:
-            alerts += self.end_visit(key, time)
-            if event == "addCart" and product is not None:
-                self.cart.updateValue((product,), (time,))
-            elif event == "purchase" and product is not None and self.cart.containsKey((product,)):
-                self.cart.removeKey((product,))
-            self.last.update((time,))
-        if due:
-            self.waiting.clear()
-            if len(due) < len(events):
-                self.waiting.put(events[len(due):])
-        following = events[len(due)][0] if len(due) < len(events) else now + 1
-        if self.last.exists():  # nothing earlier than what waits, or than the watermark, can still come
-            alerts += self.end_visit(key, following)
-        if self.last.exists():
-            self.handle.registerTimer(self.last.get()[0] + self.gap_ms + 1)
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["device", "category", "last_time", "products"])
-
-    def end_visit(self, key: Any, following: int) -> list[tuple]:
-        """Close the visit if the next event can't belong to it; its alert if the cart isn't empty."""
-        last = self.last.get()[0] if self.last.exists() else None
-        if last is None or following - last <= self.gap_ms:
-            return []
-        left = len(list(self.cart.keys()))
-        self.cart.clear()
-        self.last.clear()
-        return [(*key, last, left)] if left else []
-
-    def close(self) -> None:
-        pass
+    events = sorted(set(waiting), key=lambda event: event[:4])  # a copy has the same position
+    due = [event for event in events if event[0] <= now]
+    waiting, left = events[len(due):], []
+    for event in [*due, None]:
+        time = event[0] if event else waiting[0][0] if waiting else now + 1
+        if last is not None and time - last > gap_ms:
+            left += [(last, len(cart))] if cart else []
+            cart, last = set(), None
+        if event:
+            last, (action, product) = time, event[4:]
+            if product is not None and action == "addCart":
+                cart.add(product)
+            elif product is not None and action == "purchase":
+                cart.discard(product)
+    return waiting, cart, last, left
+
+
+def abandoned_carts(events: DataFrame, gap_ms: int, delay: str) -> DataFrame:
+    """Alerts on visits of a device to a category that ended with products in the cart, from a stream of ``COLUMNS``.
+
+    Events wait until the watermark has passed them.  The visits of one ``key_group`` share a state
+    and a timer, set for the first event or end of a visit that is due; an ended visit leaves the state.
+    """
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        visits = {}
+        for device, category, waiting, cart, last in json.loads(state.get[0]) if state.exists else []:
+            visits[device, category] = [tuple(event) for event in waiting], set(cart), last
+        for pdf in () if state.hasTimedOut else batches:
+            for device, category, *event in zip(*(pdf[c].tolist() for c in COLUMNS)):
+                if device != END or event[1]:  # the end of the input has no topic
+                    visits.setdefault((device, category), ([], set(), None))[0].append(tuple(event))
+        now, alerts, still_open, timers = state.getCurrentWatermarkMs(), [], [], []
+        for visit, known in visits.items():
+            waiting, cart, last, left = take_events(*known, now, gap_ms)
+            alerts += [(*visit, *alert) for alert in left]
+            if waiting or last is not None:
+                still_open.append((*visit, waiting, sorted(cart), last))
+                timers.append(min([event[0] for event in waiting[:1]] + ([last + gap_ms] if last is not None else [])))
+        if still_open:
+            state.update((json.dumps(still_open),))
+            state.setTimeoutTimestamp(max(min(timers), now + 1, 1))
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame(alerts, columns=["device", "category", "last_time", "products"])
+
+    timed = events.select(key_group("device", "category"), *COLUMNS, F.timestamp_millis("time").alias("at")).withWatermark("at", delay)
+    return keyed_process(timed, ["key_group"], step, ALERT, "visits string", output_mode="append")
 
 
 def start_cart_alerts(spark: SparkSession, root: str, checkpoint: str, gap_ms: int = GAP_MS, disorder_ms: int = DISORDER_MS) -> StreamingQuery:
-    """Alerts from the events in ``root/parts``, appended to ``root/alerts``; needs the RocksDB state store."""
-    ship_package()
+    """Alerts from the events in ``root/parts``, appended to ``root/alerts``."""
     events = file_stream(spark, f"{root}/parts", f"device string, category string, {EVENT}")
-    timed = events.withColumn("at", F.timestamp_millis("time")).withWatermark("at", f"{disorder_ms + 1000} milliseconds")
-    alerts = timed.groupBy("device", "category").transformWithStateInPandas(AbandonedCarts(gap_ms), ALERT, "append", "eventTime")
+    alerts = abandoned_carts(events, gap_ms, f"{disorder_ms + 1000} milliseconds")
     writer = alerts.writeStream.format("parquet").option("path", f"{root}/alerts").outputMode("append")
     return writer.option("checkpointLocation", f"{checkpoint}/alerts").trigger(availableNow=True).start()
 
