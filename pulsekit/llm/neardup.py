@@ -178,8 +178,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def id_counts(docs: DataFrame) -> DataFrame:
+    """How many rows ``n`` each doc_id has."""
+    return docs.groupBy("doc_id").agg(F.count("*").alias("n"))
+
+
 def once_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """One row of each doc_id, that with the lowest hash of its text; rows without a doc_id stay."""
+    """One row of each doc_id, that with the lowest hash of its text; rows without a doc_id stay.
+
+    ``docs`` itself if no doc_id is repeated.
+    """
+    if id_counts(docs).where("n > 1 AND doc_id IS NOT NULL").isEmpty():
+        return docs
     name = "row" + "_" * max(map(len, docs.columns), default=0)  # no column of docs is called so
     numbered = stage(spark, docs.withColumn(name, F.monotonically_increasing_id()), "once_each")
     order = F.struct(F.xxhash64("text"), F.col(name).alias("row"))

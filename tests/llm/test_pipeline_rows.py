@@ -20,3 +20,11 @@ def test_rows_are_judged_one_by_one(spark):
     got = corpus_pipeline.apply_rules(spark, docs, "")
     assert got.columns == docs.columns
     assert sorted((row.doc_id or 0, row.text) for row in got.collect()) == sorted([(0, text[0]), (7, text[1]), (8, text[2]), (8, text[2])])
+
+
+def test_rows_with_ids_of_their_own_are_not_copied(spark, tmp_path):
+    rows = [(i, f"made-up text number {i} " * 9, "en", "s", 200) for i in range(20)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    for step in (corpus_pipeline.apply_rules, corpus_pipeline.drop_near_duplicates):
+        assert set(docs.inputFiles()) <= set(step(spark, docs, "").inputFiles())
