@@ -70,11 +70,14 @@ def narrowest_block(addresses: DataFrame, address: str, blocks: DataFrame, cols:
 
     Blocks may nest and overlap.  A block of up to 2^k addresses touches at most two aligned
     cells of that size, so an address meets only the few blocks of each size in its own cell.
+    Only sizes that occur are looked up: each is one more row per address to shuffle.
     """
     size = F.col("ip_to") - F.col("ip_from")
     level = F.length(F.bin(size))
     sized = blocks.where("ip_from <= ip_to").select("ip_from", "ip_to", F.struct(size.alias("size"), *cols).alias("_block"), level.alias("_level"))
     cells = sized.withColumn("_cell", F.explode(F.array_distinct(F.array(F.expr("shiftright(ip_from, _level)"), F.expr("shiftright(ip_to, _level)")))))
-    own = addresses.select(address, F.explode(F.sequence(F.lit(1), F.lit(32))).alias("_level")).withColumn("_cell", F.expr(f"shiftright(`{address}`, _level)"))
+    levels = [row[0] for row in sized.select("_level").distinct().collect()]  # 32 at most
+    own = addresses.select(address, F.explode(F.array(*map(F.lit, sorted(levels))).cast("array<int>")).alias("_level")).withColumn(
+        "_cell", F.expr(f"shiftright(`{address}`, _level)"))
     met = own.join(cells, ["_level", "_cell"]).where(F.col(address).between(F.col("ip_from"), F.col("ip_to")))
     return met.groupBy(address).agg(F.min("_block").alias("_block")).select(address, *[F.col("_block")[c].alias(c) for c in cols])

@@ -27,13 +27,17 @@ def network_activity_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit(0).alias("event"), F.lit(1).alias("login"), failed.cast("int").alias("failure"))
     # Rows without an address get negative numbers, spread so that they don't meet in one task.
     address = F.coalesce(ipv4_to_number("ip"), -1 - F.pmod(F.xxhash64("device", "failed_user"), F.lit(1024)))
-    usage = app.unionByName(logins).groupBy(address.alias("address"), "device", "failed_user").agg(
+    rows = app.unionByName(logins).withColumn("address", address)
+    usage = rows.groupBy("address", "device", "failed_user").agg(
         F.sum("event").alias("events"), F.sum("login").alias("logins"), F.sum("failure").alias("failures"))
     blocks = read_table(spark, base_dir, "ip_networks")
-    found = narrowest_block(usage.where("address >= 0").select("address").distinct(), "address", blocks, ["network_id", "operator"])
-    return usage.join(found, "address", "left").groupBy("network_id", "operator").agg(
-        F.sum("events").alias("events"), F.count_distinct("device").alias("devices"), F.sum("logins").alias("logins"),
-        F.sum("failures").alias("failures"), F.count_distinct("failed_user").alias("failed_users"))
+    found = narrowest_block(rows.where("address >= 0").select("address").distinct(), "address", blocks, ["network_id", "operator"])
+    # A row names a device or a failing user, never both, so one grouping makes both distinct.
+    once = usage.join(found, "address", "left").groupBy("network_id", "operator", "device", "failed_user").agg(
+        F.sum("events").alias("events"), F.sum("logins").alias("logins"), F.sum("failures").alias("failures"))
+    return once.groupBy("network_id", "operator").agg(
+        F.sum("events").alias("events"), F.count("device").alias("devices"), F.sum("logins").alias("logins"),
+        F.sum("failures").alias("failures"), F.count("failed_user").alias("failed_users"))
 
 
 NETWORK_ACTIVITY_REPORT_SQL = f"""

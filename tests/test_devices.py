@@ -54,6 +54,14 @@ def test_narrowest_block(spark):
     assert {r.n: r.network_id for r in found.collect()} == want
 
 
+def test_addresses_are_looked_up_once_per_block_size(spark):
+    table = spark.createDataFrame([(1, 0, 255), (2, 256, 511), (3, 0, 65535)], "network_id long, ip_from long, ip_to long")
+    found = narrowest_block(spark.createDataFrame([(7,)], "n long"), "n", table, ["network_id"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode([8,16])" in plan
+    assert [tuple(r) for r in found.collect()] == [(7, 1)]
+
+
 def test_broker_settings(tmp_path):
     path = tmp_path / "feed.properties"
     path.write_text("# feed\nbootstrap.servers = one:1,two:2\nkafka.input.topics=north, south\n")
