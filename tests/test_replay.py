@@ -42,3 +42,11 @@ def test_jdbc_upsert_replay(spark, tmp_path):
         upsert_jdbc(spark, totals, url, "T", ["domain"], staging="T_STAGE")
         got = sorted(tuple(r) for r in read_jdbc(spark, url, "T").select(F.col("DOMAIN"), F.col("TRAFFIC")).collect())
         assert got == [("a", 7000.0), ("other", 1.0), ("x", 6000.0)]
+
+
+def test_etl_keeps_only_what_it_stores(spark):
+    from pulsekit.streaming.jobs import etl_records
+    values = ['{"event":"startup"}', '{"event":"browse"}', "{}", "no object", None]
+    messages = spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(values)], "topic string, partition int, offset bigint, value string")
+    got = etl_records(messages).select("offset", "_ok", "_value").collect()
+    assert sorted(map(tuple, got)) == [(0, True, None), (3, False, "no object"), (4, False, None)]
