@@ -195,7 +195,7 @@ def max_before(df: DataFrame, order: list[str], value: str, out: str, slices: in
        of the row;
     2. a window per slice gives the maximum of the earlier rows of the slice;
     3. one row per slice feeds a prefix over slices -- at most ``slices`` rows,
-       broadcast back.
+       broadcast back; copies don't change a maximum, so it takes the rows as they come.
 
     With ``record_key``, rows sharing it must be identical copies: copies are
     collapsed by a partial/final aggregate (so a record delivered very many
@@ -211,10 +211,10 @@ def max_before(df: DataFrame, order: list[str], value: str, out: str, slices: in
         base = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     key = F.col(lead).cast("double") if dict(base.dtypes)[lead] != "timestamp" else F.unix_micros(F.col(lead)).cast("double")
     cuts = order_cuts(base, lead, n) if cuts is None else cuts
-    sliced = _slice_by(base.withColumn("_k", key), "_k", cuts, "_b").drop("_k")
-    local = sliced.withColumn("_lm", F.max(value).over(
+    local = _slice_by(base.withColumn("_k", key), "_k", cuts, "_b").drop("_k")
+    local = local.withColumn("_lm", F.max(value).over(
         Window.partitionBy("_b").orderBy(*order).rowsBetween(_UNB, -1)))
-    carry = (sliced.groupBy("_b").agg(F.max(value).alias("_bm"))
+    carry = (_slice_by(df.select(value, key.alias("_k")), "_k", cuts, "_b").groupBy("_b").agg(F.max(value).alias("_bm"))
              .withColumn("_cm", F.max("_bm").over(Window.orderBy("_b").rowsBetween(_UNB, -1)))
              .drop("_bm"))
     scanned = (local.join(F.broadcast(carry), "_b", "left")

@@ -4,6 +4,7 @@ products or row-at-a-time Python, and read only the columns they use."""
 import importlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkcheck import data_dir
 
@@ -44,3 +45,10 @@ def test_top_n_limits_before_shuffle(spark):
     df.count()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_slice_maxima_collapse_no_copies(spark):
+    from pulsekit.operators.ordered import max_before
+    rows = spark.range(100).select(F.col("id").alias("seq"), (F.col("id") % 7).alias("v"), F.lit("x").alias("text"))
+    plan = max_before(rows, ["seq"], "v", "before", record_key=["seq"], cuts=[50.0])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [seq") == 1
