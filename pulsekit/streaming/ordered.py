@@ -185,7 +185,8 @@ def start_first_seen(events: DataFrame, scope: list[str], id_col: str, order: li
     """First-seen flags over a stream: the first row per (scope, id) across all batches gets 1.
 
     Carry: the (scope, id) pairs already seen (exact state).  Batches must
-    arrive in arrival order.  Outputs ``root/rows/batch=*``.
+    arrive in arrival order.  Outputs ``root/rows/batch=*``.  A batch is kept
+    while it is flagged, so its rows are parsed once.
     """
     from pulsekit.operators.firsts import flag_first_seen
 
@@ -194,6 +195,7 @@ def start_first_seen(events: DataFrame, scope: list[str], id_col: str, order: li
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen = _latest_before(spark, f"{root}/seen", batch_id)
+        batch = batch.persist()
         rows = batch.withColumn("_orig", F.col(out_col))
         flagged = flag_first_seen(rows, scope, id_col, order, out_col)
         if seen is not None:
@@ -204,6 +206,7 @@ def start_first_seen(events: DataFrame, scope: list[str], id_col: str, order: li
         fresh = batch.select(*keys).dropDuplicates()
         merged = fresh if seen is None else seen.unionByName(fresh).dropDuplicates()
         merged.write.mode("overwrite").parquet(version_path(f"{root}/seen", batch_id + 1))
+        batch.unpersist()
 
     return _start(events, process, checkpoint, trigger)
 

@@ -44,6 +44,25 @@ def test_jdbc_upsert_replay(spark, tmp_path):
         assert got == [("a", 7000.0), ("other", 1.0), ("x", 6000.0)]
 
 
+def test_flagging_reads_each_row_of_a_batch_once(spark, tmp_path):
+    from pulsekit.streaming.ordered import start_first_seen
+    from pulsekit.streaming.sources import file_stream
+    schema = "id string, device string, device_type string, nu int, seq bigint"
+    rows = [("a", "d1", "t", 0, 1), ("b", "d2", "t", 0, 2), ("c", "d1", "t", 0, 3)]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "in"))
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        reads.add(1)
+        return value
+
+    events = file_stream(spark, str(tmp_path / "in"), schema).withColumn("id", F.udf(count, "string", useArrow=False)("id"))
+    start_first_seen(events, ["device_type"], "device", ["seq"], "nu", str(tmp_path / "out"), str(tmp_path / "cp")).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out" / "rows")).select("id", "nu").collect()
+    assert sorted(map(tuple, got)) == [("a", 1), ("b", 1), ("c", 0)]
+    assert reads.value == len(rows)
+
+
 def test_etl_keeps_only_what_it_stores(spark):
     from pulsekit.streaming.jobs import etl_records
     values = ['{"event":"startup"}', '{"event":"browse"}', "{}", "no object", None]
