@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
+from pulsekit.streaming.jobs import state_partitions
 from pulsekit.streaming.keyed import key_group, keyed_process
 from pulsekit.streaming.sessions import DISORDER_MS, GAP_MS, start_on_time
 from pulsekit.streaming.sources import file_stream
@@ -81,7 +82,8 @@ def start_cart_alerts(spark: SparkSession, root: str, checkpoint: str, gap_ms: i
     events = file_stream(spark, f"{root}/parts", f"device string, category string, {EVENT}")
     alerts = abandoned_carts(events, gap_ms, f"{disorder_ms + 1000} milliseconds")
     writer = alerts.writeStream.format("parquet").option("path", f"{root}/alerts").outputMode("append")
-    return writer.option("checkpointLocation", f"{checkpoint}/alerts").trigger(availableNow=True).start()
+    with state_partitions(spark):
+        return writer.option("checkpointLocation", f"{checkpoint}/alerts").trigger(availableNow=True).start()
 
 
 def run_abandoned_carts(messages: DataFrame, root: str, checkpoint: str, gap_ms: int = GAP_MS, disorder_ms: int = DISORDER_MS) -> StreamingQuery:

@@ -105,3 +105,19 @@ def test_small_devices_share_the_state_of_sessions(spark, tmp_path):
     assert query.recentProgress[0].stateOperators[0].numRowsTotal <= GROUPS
     assert rows_of_spark(read_keyed(spark, f"{tmp_path}/out").select("device", "session_start", "session_end", "events")) == {
         (f"d{i}", i * 1000, i * 1000, 1): 1 for i in range(1, 1500)}
+
+
+def test_keyed_counts_keep_few_state_partitions(spark, tmp_path):
+    spark.range(20).selectExpr("'d' || id AS device", "id AS time").write.parquet(f"{tmp_path}/in")
+    counts = spark.readStream.schema("device string, time bigint").parquet(f"{tmp_path}/in").groupBy("device").count()
+    name, most = "spark.sql.shuffle.partitions", 2 * spark.sparkContext.defaultParallelism
+    before = spark.conf.get(name)
+    spark.conf.set(name, most + 5)
+    try:
+        query = start_keyed_counts(counts, ["device"], f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        assert spark.conf.get(name) == str(most + 5)
+        query.awaitTermination()
+    finally:
+        spark.conf.set(name, before)
+    assert query.recentProgress[0].stateOperators[0].numShufflePartitions == most
+    assert read_keyed(spark, f"{tmp_path}/out").count() == 20
