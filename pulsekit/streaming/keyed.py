@@ -16,6 +16,7 @@ import json
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,6 +102,35 @@ def span_sessions(parts: DataFrame, gap_ms: int, delay: str) -> DataFrame:
     return keyed_process(timed, ["key_group"], step, SESSION_SCHEMA, "sessions string")
 
 
+def flag_unseen(batches: Iterator[pd.DataFrame], known: np.ndarray, bits: int, hashes: int, order: list[str], out_col: str) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches``, with ``out_col`` = 1 on the first row by ``order`` of each id that the Bloom filter ``known`` lacks.
+
+    Ids are told by ``_h1`` and ``_h2``, two 64-bit hashes.  Rows pass on as they come; only the earliest row of each
+    new id waits for the end, when the new ids are tested and added in ``order``.
+    """
+    def positions(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        h1, h2 = (rows[c].to_numpy(np.int64).view(np.uint64)[:, None] for c in ("_h1", "_h2"))
+        at = (h1 + np.arange(hashes, dtype=np.uint64) * (h2 | np.uint64(1))) % np.uint64(bits)
+        return (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)
+
+    firsts = None
+    for batch in batches:
+        byte, bit = positions(batch)
+        old = (known[byte] & bit != 0).all(axis=1)
+        yield batch[old]
+        rows = batch[~old] if firsts is None else pd.concat([firsts, batch[~old]])
+        rows = rows.sort_values(order, kind="mergesort")
+        again = rows.duplicated(["_h1", "_h2"])
+        yield rows[again]
+        firsts = rows[~again]
+    if firsts is not None and len(firsts):
+        unseen = np.zeros(len(firsts), bool)
+        for i, (byte, bit) in enumerate(zip(*positions(firsts))):
+            unseen[i] = not (known[byte] & bit).all()
+            np.bitwise_or.at(known, byte, bit)
+        yield firsts.assign(**{out_col: firsts[out_col].mask(unseen, 1)})
+
+
 def first_seen_bloom(events: DataFrame, scope: list[str], id_col: str, order: list[str], out_col: str,
                      capacity: int = 1_000_000, fpp: float = 0.03, buckets: int = 16) -> DataFrame:
     """Streaming first-seen flags with bounded state: one Bloom filter per (scope, hash bucket).
@@ -110,9 +140,8 @@ def first_seen_bloom(events: DataFrame, scope: list[str], id_col: str, order: li
     filter has not seen gets ``out_col`` = 1 and is added; every other row keeps
     its ``out_col``.  A repeat is never flagged (no false negatives); a first
     row may keep its flag on a false positive.  Batches must follow ``order``.
+    A group's rows are never held together, only one for each new id.
     """
-    import numpy as np
-
     from pulsekit.operators.firsts import bloom_parameters
     bits, hashes = bloom_parameters(max(1, capacity // buckets), fpp)
     cols = events.columns
@@ -122,23 +151,11 @@ def first_seen_bloom(events: DataFrame, scope: list[str], id_col: str, order: li
     out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in events.schema.fields)
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        filt = (np.frombuffer(bytes(state.get[0]), dtype=np.uint8).copy() if state.exists
-                else np.zeros((bits + 7) // 8, dtype=np.uint8))
-        pdf = pd.concat(list(batches)).sort_values(order, kind="mergesort")
-        h1 = pdf["_h1"].to_numpy(dtype=np.int64).astype(np.uint64)
-        h2 = pdf["_h2"].to_numpy(dtype=np.int64).astype(np.uint64) | np.uint64(1)
-        steps = np.arange(hashes, dtype=np.uint64)
-        flags = pdf[out_col].to_numpy().copy()
-        for i in range(len(pdf)):
-            pos = ((h1[i] + steps * h2[i]) % np.uint64(bits)).astype(np.int64)
-            byte, bit = pos // 8, (pos % 8).astype(np.uint8)
-            if not ((filt[byte] >> bit) & 1).all():
-                flags[i] = 1
-                np.bitwise_or.at(filt, byte, (np.uint8(1) << bit))
-        state.update((filt.tobytes(),))
-        out = pdf[cols].copy()
-        out[out_col] = flags
-        yield out
+        known = (np.frombuffer(bytes(state.get[0]), dtype=np.uint8).copy() if state.exists
+                 else np.zeros((bits + 7) // 8, dtype=np.uint8))
+        for rows in flag_unseen(batches, known, bits, hashes, order, out_col):
+            yield rows[cols]
+        state.update((known.tobytes(),))
 
     ship_package()
     return keyed.groupBy(*scope, "_bucket").applyInPandasWithState(

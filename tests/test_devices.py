@@ -2,6 +2,8 @@
 
 from datetime import datetime, timezone
 
+import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,7 +15,7 @@ from pulsekit.plans.common import events
 from pulsekit.sinks.keyed import read_keyed
 from pulsekit.streaming.broker import message_rows, read_settings, topics_of
 from pulsekit.streaming.jobs import start_keyed_counts
-from pulsekit.streaming.keyed import GROUPS, device_sessions, merge_sessions
+from pulsekit.streaming.keyed import GROUPS, device_sessions, flag_unseen, merge_sessions
 from pulsekit.streaming.sources import file_stream
 from pulsekit.streaming.traffic import hourly_traffic, start_hourly_traffic
 from sparkcheck import data_dir, rows_of_spark
@@ -121,3 +123,21 @@ def test_keyed_counts_keep_few_state_partitions(spark, tmp_path):
         spark.conf.set(name, before)
     assert query.recentProgress[0].stateOperators[0].numShufflePartitions == most
     assert read_keyed(spark, f"{tmp_path}/out").count() == 20
+
+
+def test_first_seen_rows_pass_on_as_they_come():
+    """Repeats don't wait for the end of their group, and the earliest row of each id is flagged in whatever order they come."""
+    places = np.random.default_rng(3).permutation(4000)
+    rows = pd.DataFrame({"place": places, "_h1": places % 40 * 7919, "_h2": places % 40 * 104729 + 1, "new": 0})
+    taken = []
+    batches = (taken.append(i) or rows[i:i + 100] for i in range(0, 4000, 100))
+    known, done, most_held = np.zeros(1000, np.uint8), [], 0
+    for part in flag_unseen(batches, known, 8000, 5, ["place"], "new"):
+        done.append(part)
+        most_held = max(most_held, 100 * len(taken) - sum(map(len, done)))
+    got = pd.concat(done)
+    assert most_held <= 40 + 100
+    assert sorted(got["place"]) == list(range(4000))
+    assert sorted(got.loc[got["new"] == 1, "place"]) == list(range(40))
+    again = pd.concat(flag_unseen(iter([rows]), known, 8000, 5, ["place"], "new"))
+    assert len(again) == 4000 and not again["new"].any()
